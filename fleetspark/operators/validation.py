@@ -63,8 +63,15 @@ def with_rule_flags(
     required: Sequence[str] = REQUIRED_FIELDS,
     max_speed_kmh: float = MAX_SPEED_KMH,
     duplicate_key: Sequence[str] = DUPLICATE_KEY,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Add boolean columns ``_r1`` .. ``_r5``, one per rule, to every raw row."""
+    """Add boolean columns ``_r1`` .. ``_r5``, one per rule, to every raw row.
+
+    ``scope`` names columns that split the rows into independent batches (for example
+    ``ingest_file`` to validate each delivered file on its own): duplicates are then only
+    looked for within a batch.
+    """
+    duplicate_key = tuple(scope) + tuple(c for c in duplicate_key if c not in scope)
     flagged = raw.withColumn("_r1", _missing(required))
     passing = flagged.where(~F.col("_r1"))
     # Keys that occur at least twice among rule-1-passing rows, with their first row.
@@ -113,11 +120,14 @@ def validation_rule_hits(raw: DataFrame, **rules) -> DataFrame:
     ).select("source_row", "tracking_id", _reason_of(F.col("_rule")).alias("error_reason"))
 
 
-def quarantine_from_flags(flagged: DataFrame, columns: Sequence[str] = BATCH_COLUMNS) -> DataFrame:
+def quarantine_from_flags(
+    flagged: DataFrame, columns: Sequence[str] = BATCH_COLUMNS, scope: Sequence[str] = ()
+) -> DataFrame:
     """Reduce flagged rows to one quarantine row per tracking id (lowest rule, then row)."""
     hit = flagged.withColumn("_rule", _first_rule(flagged)).where(F.col("_rule").isNotNull())
-    payload = [c for c in columns if c not in ("tracking_id", "source_row")]
-    chosen = hit.groupBy("tracking_id").agg(
+    group = [*scope, "tracking_id"]
+    payload = [c for c in columns if c not in group and c != "source_row"]
+    chosen = hit.groupBy(*group).agg(
         F.min(
             F.struct(
                 F.col("_rule"), F.col("source_row"), *[F.col(c) for c in payload]
@@ -125,23 +135,21 @@ def quarantine_from_flags(flagged: DataFrame, columns: Sequence[str] = BATCH_COL
         ).alias("_q")
     )
     return chosen.select(
-        *[
-            F.col("tracking_id") if c == "tracking_id" else F.col(f"_q.{c}").alias(c)
-            for c in columns
-        ],
+        *[F.col(c) if c in group else F.col(f"_q.{c}").alias(c) for c in columns],
         _reason_of(F.col("_q._rule")).alias("error_reason"),
     )
 
 
-def quarantine_batch(raw: DataFrame, **rules) -> DataFrame:
+def quarantine_batch(raw: DataFrame, scope: Sequence[str] = (), **rules) -> DataFrame:
     """One row per quarantined tracking id: the chosen raw row and its single reason."""
-    return quarantine_from_flags(with_rule_flags(raw, **rules), raw.columns)
+    return quarantine_from_flags(with_rule_flags(raw, scope=scope, **rules), raw.columns, scope)
 
 
-def remove_quarantined(raw: DataFrame, quarantine: DataFrame) -> DataFrame:
+def remove_quarantined(raw: DataFrame, quarantine: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Raw rows whose tracking id is not quarantined (null ids compared as equal)."""
-    ids = quarantine.select(F.col("tracking_id").alias("_k_tracking_id")).distinct()
-    return _null_safe_join(raw, ids, ["tracking_id"], "left_anti")
+    key = [*scope, "tracking_id"]
+    ids = quarantine.select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct()
+    return _null_safe_join(raw, ids, key, "left_anti")
 
 
 def accepted_events(raw: DataFrame, **rules) -> DataFrame:
@@ -149,25 +157,27 @@ def accepted_events(raw: DataFrame, **rules) -> DataFrame:
     return remove_quarantined(raw, quarantine_batch(raw, **rules))
 
 
-def split_batch(raw: DataFrame, **rules) -> tuple[DataFrame, DataFrame]:
-    """(quarantine, accepted) from one flagging pass over ``raw``."""
-    quarantine = quarantine_batch(raw, **rules)
-    return quarantine, remove_quarantined(raw, quarantine)
+def split_batch(raw: DataFrame, scope: Sequence[str] = (), **rules) -> tuple[DataFrame, DataFrame]:
+    """(quarantine, accepted) of ``raw``, optionally per independent batch of ``scope``."""
+    quarantine = quarantine_batch(raw, scope=scope, **rules)
+    return quarantine, remove_quarantined(raw, quarantine, scope)
 
 
 # Reference SQL (DuckDB dialect) for the validation results, over a view ``telemetry_raw``.
 # Written independently of the Spark plan: rule 4 by join to each key's first row, the
 # reduction by ``row_number``. The tests run it next to the Spark operators.
-RULE_FLAGS_SQL_CTE = """
+def rule_flags_sql_cte(scope: str | None = None) -> str:
+    """CTEs ``rules``, ``quarantine`` and ``accepted``; ``scope`` validates per column value."""
+    return """
 flagged AS (
   SELECT r.*,
     (vehicle_id IS NULL OR event_time IS NULL OR latitude IS NULL OR longitude IS NULL) AS r1
   FROM telemetry_raw r
 ),
 firsts AS (
-  SELECT tracking_id, vehicle_id, event_time, event_type, min(source_row) AS first_row
+  SELECT {scope_sel}tracking_id, vehicle_id, event_time, event_type, min(source_row) AS first_row
   FROM flagged WHERE NOT r1
-  GROUP BY tracking_id, vehicle_id, event_time, event_type
+  GROUP BY {scope_sel}tracking_id, vehicle_id, event_time, event_type
 ),
 rules AS (
   SELECT f.* EXCLUDE (r1), f.r1,
@@ -178,7 +188,7 @@ rules AS (
     NOT f.r1 AND coalesce(f.event_time > f.received_at, false) AS r5
   FROM flagged f
   LEFT JOIN firsts g
-    ON f.tracking_id IS NOT DISTINCT FROM g.tracking_id
+    ON {scope_on}f.tracking_id IS NOT DISTINCT FROM g.tracking_id
    AND f.vehicle_id IS NOT DISTINCT FROM g.vehicle_id
    AND f.event_time IS NOT DISTINCT FROM g.event_time
    AND f.event_type IS NOT DISTINCT FROM g.event_type
@@ -193,15 +203,22 @@ quarantine AS (
     FROM rules
   ) t
   WHERE rule IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY tracking_id ORDER BY rule, source_row) = 1
+  QUALIFY row_number() OVER (PARTITION BY {scope_sel}tracking_id ORDER BY rule, source_row) = 1
 ),
 accepted AS (
   SELECT r.* FROM telemetry_raw r
   WHERE NOT EXISTS (
-    SELECT 1 FROM quarantine q WHERE q.tracking_id IS NOT DISTINCT FROM r.tracking_id
+    SELECT 1 FROM quarantine q WHERE {scope_q}q.tracking_id IS NOT DISTINCT FROM r.tracking_id
   )
 )
-"""
+""".format(
+        scope_sel=f"{scope}, " if scope else "",
+        scope_on=f"f.{scope} IS NOT DISTINCT FROM g.{scope} AND " if scope else "",
+        scope_q=f"q.{scope} IS NOT DISTINCT FROM r.{scope} AND " if scope else "",
+    )
+
+
+RULE_FLAGS_SQL_CTE = rule_flags_sql_cte()
 
 VALIDATION_RULE_HITS_SQL = (
     "WITH "

@@ -7,9 +7,11 @@ logic lives in :mod:`fleetspark.operators` and :mod:`fleetspark.plans.reports`.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import metrics, movement, profile, validation
+from fleetspark.operators import conform, metrics, movement, profile, quality, upsert, validation
 from fleetspark.plans import reports
 from fleetspark.sources import tables as T
 
@@ -140,3 +142,59 @@ def driver_changes_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def odometer_reset_rows(spark: SparkSession, folder: str) -> DataFrame:
     return profile.odometer_reset_rows(_raw(spark, folder))
+
+
+# The stored tables as they stand after merging this batch, computed without writing.
+DEFAULT_LOAD_TIME = datetime(2025, 10, 1, 0, 30, 0)
+
+
+def quarantine_after_append(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    quarantine = validation.quarantine_batch(_raw(spark, folder))
+    stored = T.read_table(spark, folder, T.QUARANTINE_STORE)
+    return upsert.quarantine_after_append(stored, quarantine, now)
+
+
+def history_after_append(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return upsert.history_after_append(_history(spark, folder), _enriched(spark, folder), now)
+
+
+def fleet_state_after_upsert(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    stored = T.read_table(spark, folder, T.FLEET_STATE_STORE)
+    return upsert.fleet_state_after_upsert(stored, movement.fleet_state_batch(_enriched(spark, folder)), now)
+
+
+def daily_metrics_after_upsert(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    daily = metrics.daily_metrics_batch(_enriched(spark, folder))
+    upsert.assert_unique_daily_keys(daily)
+    stored = T.read_table(spark, folder, T.DAILY_METRICS_STORE)
+    return upsert.daily_metrics_after_upsert(stored, daily, now)
+
+
+def company_ranking_after_load(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return reports.company_distance_ranking(history_after_append(spark, folder, now))
+
+
+def active_alarms_after_load(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return reports.active_alarms(fleet_state_after_upsert(spark, folder, now))
+
+
+def no_signal_vehicles(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return reports.no_signal_vehicles(fleet_state_after_upsert(spark, folder, now))
+
+
+def store_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.store_constraint_violations(_raw(spark, folder))
+
+
+def distance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.distance_reconciliation(
+        _history(spark, folder), T.read_table(spark, folder, T.DAILY_METRICS_STORE)
+    )
+
+
+def quarantine_rate_by_company_day(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_rate_by_company_day(_raw(spark, folder))
+
+
+def run_summary_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.run_summary_per_file(_raw(spark, folder))

@@ -243,3 +243,54 @@ FROM fleet_state_store
 WHERE has_low_fuel_alarm OR has_overspeed_alarm OR has_no_signal_alarm
 ORDER BY updated_at DESC
 """
+
+
+def no_signal_vehicles(state: DataFrame, silence_minutes: float = 60.0, as_of: datetime | None = None) -> DataFrame:
+    """Vehicles silent for longer than ``silence_minutes`` at ``as_of``.
+
+    ``as_of`` defaults to the latest event time in the state: one scalar aggregate.
+    """
+    if as_of is None:
+        as_of = state.agg(F.max("event_time")).first()[0]
+    ref = F.lit(as_of).cast("timestamp_ntz")
+    silent_us = micros_between(F.col("event_time"), ref)
+    return state.where(silent_us > silence_minutes * 60_000_000).select(
+        "vehicle_id",
+        F.col("event_time").alias("last_event_time"),
+        (silent_us / 60_000_000.0).alias("minutes_silent"),
+        "has_no_signal_alarm",
+    )
+
+
+def distance_reconciliation(history: DataFrame, daily: DataFrame) -> DataFrame:
+    """Stored per-event distances summed per vehicle-day next to the stored daily total."""
+    from_history = history.groupBy("vehicle_id", F.col("event_date").alias("operational_date")).agg(
+        F.round(F.sum("distance_diff_km"), 2).alias("h")
+    )
+    from_daily = daily.groupBy("vehicle_id", "operational_date").agg(
+        F.max("total_distance_km").alias("d")
+    )
+    joined = from_history.join(from_daily, ["vehicle_id", "operational_date"], "full_outer")
+    return joined.select(
+        "vehicle_id",
+        "operational_date",
+        F.col("h").cast("double").alias("history_distance_km"),
+        F.col("d").cast("double").alias("daily_distance_km"),
+        (F.col("h") - F.col("d")).cast("double").alias("difference_km"),
+    )
+
+
+DISTANCE_RECONCILIATION_SQL = """
+WITH h AS (
+  SELECT vehicle_id, event_date AS operational_date, round(sum(distance_diff_km), 2) AS h
+  FROM history_store GROUP BY 1, 2
+), d AS (
+  SELECT vehicle_id, operational_date, max(total_distance_km) AS d
+  FROM daily_metrics_store GROUP BY 1, 2
+)
+SELECT coalesce(h.vehicle_id, d.vehicle_id) AS vehicle_id,
+       coalesce(h.operational_date, d.operational_date) AS operational_date,
+       h.h::DOUBLE AS history_distance_km, d.d::DOUBLE AS daily_distance_km,
+       (h.h - d.d)::DOUBLE AS difference_km
+FROM h FULL OUTER JOIN d ON h.vehicle_id = d.vehicle_id AND h.operational_date = d.operational_date
+"""
