@@ -135,10 +135,28 @@ def assert_unique_daily_keys(batch_daily: DataFrame) -> None:
         raise RepeatedKeyError(f"batch holds a vehicle-day under two companies: {keys}")
 
 
+def touched_dates_of(batch_daily: DataFrame) -> list:
+    """Operational dates of the batch; raises :class:`RepeatedKeyError` on a repeated key.
+
+    One aggregate per date (a few rows per batch) answers both questions.
+    """
+    per_date = (
+        batch_daily.groupBy("vehicle_id", "operational_date")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("operational_date")
+        .agg(F.max("copies").alias("copies"))
+        .collect()
+    )
+    if any(r.copies > 1 for r in per_date):
+        assert_unique_daily_keys(batch_daily)
+    return sorted(r.operational_date for r in per_date)
+
+
 def daily_metrics_after_upsert(stored: DataFrame, batch_daily: DataFrame, now: datetime) -> DataFrame:
     """Stored daily metrics with each batch vehicle-day replaced; the stored company kept."""
     incoming = stored_daily_rows(batch_daily, now).withColumn("_in", F.lit(True))
-    s = stored.alias("s")
+    # Stored copies of one key are exact copies; keep one.
+    s = stored.dropDuplicates().alias("s")
     b = incoming.alias("b")
     joined = s.join(
         b,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators import conform, metrics, movement, profile, quality, upsert, validation
 from fleetspark.plans import reports
+from fleetspark.sources import feed_csv
 from fleetspark.sources import tables as T
 
 
@@ -198,3 +199,16 @@ def quarantine_rate_by_company_day(spark: SparkSession, folder: str) -> DataFram
 
 def run_summary_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return quality.run_summary_per_file(_raw(spark, folder))
+
+
+# Delivered CSV files, landed as a table of lines.
+def parse_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_csv.parse_csv_lines(T.read_feed_lines(spark, folder))
+
+
+def parse_feed_csv_text_times(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_csv.parse_csv_lines(T.read_feed_lines(spark, folder), text_times=True)
+
+
+def feed_csv_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_csv.infer_csv_column_types(T.read_feed_lines(spark, folder))

@@ -25,15 +25,15 @@ published; they see a consistent store again once it completes or is recovered.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetspark.operators import conform, metrics, movement, upsert, validation
 from fleetspark.schemas import (
@@ -44,17 +44,17 @@ from fleetspark.schemas import (
     QUARANTINE,
     STORED_SCHEMAS,
 )
-from fleetspark.sources.store import TelemetryStore, read_optional, remove_own_folder
-
-_MARKER_SCHEMA = T.StructType(
-    [
-        T.StructField("load_id", T.StringType()),
-        T.StructField("load_time", T.TimestampNTZType()),
-        T.StructField("has_accepted", T.BooleanType()),
-        T.StructField("touched_dates", T.ArrayType(T.DateType())),
-    ]
+from fleetspark.sources.store import (
+    TelemetryStore,
+    exists,
+    list_folder,
+    read_text_file,
+    remove_own_folder,
+    write_text_file,
 )
 
+READY = "_READY.json"
+DONE = "_DONE.json"
 
 @dataclass
 class LoadOutcome:
@@ -98,10 +98,10 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _write_marker(spark: SparkSession, path: str, load_id: str, now: datetime, has_accepted: bool, dates: list) -> None:
-    spark.createDataFrame([(load_id, now, has_accepted, dates)], _MARKER_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(path)
+def _write_marker(spark: SparkSession, path: str, load_id: str, now: datetime, has_accepted: bool) -> None:
+    """A small JSON marker file: which load, when, and whether it had accepted rows."""
+    marker = {"load_id": load_id, "load_time": now.isoformat(), "has_accepted": has_accepted}
+    write_text_file(spark, path, json.dumps(marker))
 
 
 def _publish(
@@ -139,20 +139,15 @@ def _publish(
 def recover_pending_loads(store: TelemetryStore) -> list[str]:
     """Publish every staged load that has a ``ready`` marker but no ``done`` marker."""
     spark = store.spark
-    ready = read_optional(spark, store.load_path("*", "ready"))
-    if ready is None:
-        return []
-    done = read_optional(spark, store.load_path("*", "done"))
-    pending = ready if done is None else ready.join(done.select("load_id"), "load_id", "left_anti")
-    recovered = []
-    for row in pending.orderBy("load_time", "load_id").collect():
-        _publish(store, row.load_id, row.has_accepted)
-        _write_marker(
-            spark, store.load_path(row.load_id, "done"), row.load_id, row.load_time,
-            row.has_accepted, row.touched_dates,
-        )
-        recovered.append(row.load_id)
-    return recovered
+    pending = []
+    for load_id in list_folder(spark, store.load_path("")):
+        ready = read_text_file(spark, store.load_path(load_id, READY))
+        if ready and not exists(spark, store.load_path(load_id, DONE)):
+            pending.append(json.loads(ready))
+    for marker in sorted(pending, key=lambda m: (m["load_time"], m["load_id"])):
+        _publish(store, marker["load_id"], marker["has_accepted"])
+        write_text_file(spark, store.load_path(marker["load_id"], DONE), json.dumps(marker))
+    return [m["load_id"] for m in pending]
 
 
 def telemetry_batch_load(
@@ -176,47 +171,54 @@ def telemetry_batch_load(
     recover_pending_loads(store)
     load_id = load_id or f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
-    raw = raw.select(*BATCH_COLUMNS)
-    quarantine = _stage(validation.quarantine_batch(raw), store.load_path(load_id, "quarantine_batch"))
-    accepted = validation.remove_quarantined(raw, quarantine)
-    enriched = _stage(movement.enrich_events(accepted), store.load_path(load_id, "enriched"))
-
-    total = raw.count()
-    accepted_n = enriched.count()
-    reasons = {r.error_reason: r.rejected_ids for r in metrics.error_distribution(quarantine).collect()}
-    rejected_n = sum(reasons.values())
-    has_accepted = accepted_n > 0
-
-    # Every stored rule is checked before the first write.
-    touched_dates: list = []
-    if has_accepted:
-        conform.assert_no_violations(enriched.select(*STORED_SCHEMAS[HISTORY].fieldNames()[:15], "distance_diff_km"), "accepted events")
-        daily = metrics.daily_metrics_batch(enriched)
-        upsert.assert_unique_daily_keys(daily)
-        touched_dates = sorted(r.operational_date for r in daily.select("operational_date").distinct().collect())
-
-    _stage(
-        upsert.new_quarantine_rows(store.read(QUARANTINE), quarantine, now),
-        store.load_path(load_id, "quarantine_new"),
-    )
-    if has_accepted:
-        _stage(
-            upsert.new_history_rows(store.read(HISTORY), enriched, now),
-            store.load_path(load_id, "history_new"),
-        )
-        _stage(
-            upsert.fleet_state_after_upsert(store.read(FLEET_STATE), movement.fleet_state_batch(enriched), now),
-            store.load_path(load_id, "fleet_state"),
-        )
-        stored_days = store.read(DAILY_METRICS).where(F.col("operational_date").isin(touched_dates))
+    try:
+        raw = raw.select(*BATCH_COLUMNS)
+        quarantine = _stage(validation.quarantine_batch(raw), store.load_path(load_id, "quarantine_batch"))
+        accepted = validation.remove_quarantined(raw, quarantine)
+        enriched = _stage(movement.enrich_events(accepted), store.load_path(load_id, "enriched"))
+
+        total = raw.count()
+        accepted_n = enriched.count()
+        reasons = {r.error_reason: r.rejected_ids for r in metrics.error_distribution(quarantine).collect()}
+        rejected_n = sum(reasons.values())
+        has_accepted = accepted_n > 0
+
+        # Every stored rule is checked before the first write.
+        touched_dates: list = []
+        if has_accepted:
+            conform.assert_no_violations(
+                enriched.select(*STORED_SCHEMAS[HISTORY].fieldNames()[:15], "distance_diff_km"),
+                "accepted events",
+            )
+            daily = metrics.daily_metrics_batch(enriched)
+            touched_dates = upsert.touched_dates_of(daily)
+
         _stage(
-            upsert.daily_metrics_after_upsert(stored_days, daily, now),
-            store.load_path(load_id, "daily_metrics"),
+            upsert.new_quarantine_rows(store.read(QUARANTINE), quarantine, now),
+            store.load_path(load_id, "quarantine_new"),
         )
-    _write_marker(spark, store.load_path(load_id, "ready"), load_id, now, has_accepted, touched_dates)
+        if has_accepted:
+            _stage(
+                upsert.new_history_rows(store.read(HISTORY), enriched, now),
+                store.load_path(load_id, "history_new"),
+            )
+            _stage(
+                upsert.fleet_state_after_upsert(store.read(FLEET_STATE), movement.fleet_state_batch(enriched), now),
+                store.load_path(load_id, "fleet_state"),
+            )
+            stored_days = store.read(DAILY_METRICS).where(F.col("operational_date").isin(touched_dates))
+            _stage(
+                upsert.daily_metrics_after_upsert(stored_days, daily, now),
+                store.load_path(load_id, "daily_metrics"),
+            )
+        _write_marker(spark, store.load_path(load_id, READY), load_id, now, has_accepted)
+    except Exception:
+        # Nothing was published: drop this run's own staging and re-raise.
+        remove_own_folder(spark, store.load_path(load_id))
+        raise
 
     _publish(store, load_id, has_accepted, after_write)
-    _write_marker(spark, store.load_path(load_id, "done"), load_id, now, has_accepted, touched_dates)
+    _write_marker(spark, store.load_path(load_id, DONE), load_id, now, has_accepted)
     for name in ("quarantine_batch", "enriched", "quarantine_new", "history_new", "fleet_state", "daily_metrics"):
         remove_own_folder(spark, store.load_path(load_id, name))
 
@@ -243,3 +245,28 @@ def store_row_counts(store: TelemetryStore, tables: tuple[str, ...] = (HISTORY,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sequential_file_loads(
+    spark: SparkSession,
+    raw: DataFrame,
+    store_root: str,
+    now: datetime,
+    file_col: str = "ingest_file",
+) -> list[LoadOutcome]:
+    """Load ``raw`` file by file in arrival order, as daily scheduled runs would.
+
+    Files are ordered by their smallest ``source_row``; file ``i`` (from 0) loads with load
+    time ``now + i`` seconds onto the store left by the previous file. The first file that
+    breaks a stored rule raises; earlier files stay loaded.
+    """
+    order = (
+        raw.groupBy(file_col).agg(F.min("source_row").alias("_first")).orderBy("_first", file_col).collect()
+    )
+    outcomes = []
+    for i, row in enumerate(order):
+        batch = raw.where(F.col(file_col) == row[file_col])
+        outcomes.append(
+            telemetry_batch_load(spark, batch, store_root, now + timedelta(seconds=i))
+        )
+    return outcomes

@@ -143,7 +143,7 @@ SELECT coalesce(b.vehicle_id, s.vehicle_id) AS vehicle_id,
   CASE WHEN b.vehicle_id IS NOT NULL THEN b.overspeed_events_count ELSE s.overspeed_events_count END
     AS overspeed_events_count,
   CASE WHEN b.vehicle_id IS NOT NULL THEN """ + LOAD_TIME + """ ELSE s.updated_at END AS updated_at
-FROM daily_metrics_store s FULL OUTER JOIN b
+FROM (SELECT DISTINCT * FROM daily_metrics_store) s FULL OUTER JOIN b
   ON s.vehicle_id = b.vehicle_id AND s.operational_date = b.operational_date
 """
 

@@ -47,7 +47,7 @@ class TelemetryStore:
         """The stored table with its declared schema; empty if it was never written."""
         schema = STORED_SCHEMAS[table]
         try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
+            return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
@@ -99,6 +99,42 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hadoop_path, True)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file (a marker) through the Hadoop file system of ``path``."""
+    hadoop_path, fs = _fs(spark, path)
+    out = fs.create(hadoop_path, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    hadoop_path, fs = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    stream = fs.open(hadoop_path)
+    try:
+        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    hadoop_path, fs = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     if is_local(path):
         return os.path.exists(local_path(path))
