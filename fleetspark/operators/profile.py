@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.timecols import seconds_between
+from fleetspark.operators.ranking import nearest_rank_quantiles
 from fleetspark.operators.sequence import with_previous
 from fleetspark.operators.validation import DUPLICATE_KEY
 from fleetspark.schemas import NUMERIC_MEASURES
@@ -42,9 +43,8 @@ def numeric_profile(raw: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES) -
     """Count, nulls, mean, sample std, extremes and exact nearest-rank quartiles.
 
     Quartiles take the value at 0-based position round((n - 1) q) of the sorted non-null
-    values. Each column is ranked by a shuffle-sorted window ordered on its value only and
-    range-partitioned by Spark, then the three positions are picked by a filter; no value
-    list is gathered in one place.
+    values. Ranks come from a range-partitioned sort (see :mod:`fleetspark.operators.ranking`),
+    so no column's values are gathered in one task.
     """
     longs = raw.select(
         F.explode(
@@ -64,61 +64,14 @@ def numeric_profile(raw: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES) -
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    positions = stats.select(
-        "column_name",
-        *[
-            F.round((F.col("value_count") - 1) * q).cast("bigint").alias(name)
-            for name, q in (("_p25", 0.25), ("_p50", 0.5), ("_p75", 0.75))
-        ],
-    )
-    # Rank within column by a global range-partitioned sort: each task ranks one value
-    # range, and per-range offsets come from a small per-partition count.
-    ranked = _global_rank(longs.where(F.col("v").isNotNull()))
-    picked = (
-        ranked.join(positions, "column_name")
-        .groupBy("column_name")
-        .agg(
-            F.max(F.when(F.col("_rank") == F.col("_p25"), F.col("v"))).alias("q25"),
-            F.max(F.when(F.col("_rank") == F.col("_p50"), F.col("v"))).alias("median"),
-            F.max(F.when(F.col("_rank") == F.col("_p75"), F.col("v"))).alias("q75"),
-        )
+    picked = nearest_rank_quantiles(
+        longs, "column_name", "v", {"q25": 0.25, "median": 0.5, "q75": 0.75}
     )
     return stats.join(picked, "column_name", "left").select(
         "column_name", "value_count", "null_count", "mean", "std", "min", "q25", "median", "q75", "max"
     )
 
 
-def _global_rank(longs: DataFrame) -> DataFrame:
-    """0-based rank of ``v`` within ``column_name`` without one task per column.
-
-    Rows are range-partitioned on (column_name, v) and sorted; each partition counts its
-    rows per column, a cumulative sum over those small counts gives each partition's
-    starting offset, and the local row number plus that offset is the global rank.
-    """
-    parts = (
-        longs.repartitionByRange("column_name", "v")
-        .sortWithinPartitions("column_name", "v")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id())
-    )
-    counts = parts.groupBy("column_name", "_pid").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first_local")
-    )
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(
-            Window.partitionBy("column_name").orderBy("_pid").rowsBetween(
-                Window.unboundedPreceding, -1
-            )
-        ),
-    ).select("column_name", "_pid", F.coalesce("_offset", F.lit(0)).alias("_offset"), "_first_local")
-    return parts.join(offsets, ["column_name", "_pid"]).select(
-        "column_name",
-        "v",
-        (F.col("_offset") + F.col("_local") - F.col("_first_local")).alias("_rank"),
-    )
-
-
 def numeric_profile_approx(
     raw: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES, accuracy: int = 10_000
 ) -> DataFrame:

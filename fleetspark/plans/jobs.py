@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import conform, metrics, movement, profile, quality, upsert, validation
+from fleetspark.operators import anomalies, conform, metrics, movement, profile, quality, upsert, validation
 from fleetspark.plans import reports
 from fleetspark.sources import feed_csv
 from fleetspark.sources import tables as T
@@ -212,3 +212,26 @@ def parse_feed_csv_text_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_csv_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
     return feed_csv.infer_csv_column_types(T.read_feed_lines(spark, folder))
+
+
+# Fuel and odometer analytics of the batch.
+def fuel_drop_while_stopped(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.fuel_drop_while_stopped(validation.accepted_events(_raw(spark, folder)))
+
+
+def fuel_drop_robust_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.fuel_drop_robust_scores(validation.accepted_events(_raw(spark, folder)))
+
+
+def fuel_burn_rate_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.fuel_burn_rate_fit(metrics.daily_metrics_batch(_enriched(spark, folder)))
+
+
+def odometer_gps_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.odometer_gps_divergence(_enriched(spark, folder))
+
+
+def fuel_theft_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on stored history, then flag the batch's stopped events that lost fuel."""
+    model = anomalies.train_fuel_anomaly_model(anomalies.event_features(_history(spark, folder)))
+    return anomalies.flag_fuel_theft(model, anomalies.event_features(_enriched(spark, folder)))

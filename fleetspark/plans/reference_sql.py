@@ -4,6 +4,7 @@ sit next to each operator. Views are registered under the data folder's table na
 
 from __future__ import annotations
 
+from fleetspark.operators import anomalies
 from fleetspark.operators.metrics import DAILY_METRICS_CTE
 from fleetspark.operators.movement import ENRICHED_CTE, FLEET_STATE_CTE
 from fleetspark.operators.quality import QUARANTINE_RATE_SELECT
@@ -195,3 +196,12 @@ STORE_CONSTRAINT_VIOLATIONS_SQL = "SELECT * FROM (\n" + "\nUNION ALL ".join(
     "FROM telemetry_raw"
     for c, rule, pred in _constraint_checks()
 ) + "\n) t WHERE violations > 0"
+
+FUEL_DROP_WHILE_STOPPED_SQL = (
+    "WITH " + RULE_FLAGS_SQL_CTE + anomalies.FUEL_PAIRS_CTE + anomalies.FUEL_DROP_WHILE_STOPPED_SELECT
+)
+FUEL_DROP_ROBUST_SCORES_SQL = (
+    "WITH " + RULE_FLAGS_SQL_CTE + anomalies.FUEL_PAIRS_CTE + anomalies.FUEL_DROP_ROBUST_SCORES_SELECT
+)
+FUEL_BURN_RATE_FIT_SQL = _BATCH + DAILY_METRICS_CTE + anomalies.FUEL_BURN_RATE_FIT_SELECT
+ODOMETER_GPS_DIVERGENCE_SQL = _BATCH + anomalies.ODOMETER_GPS_DIVERGENCE_SELECT
