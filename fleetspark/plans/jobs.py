@@ -10,8 +10,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetspark.operators import anomalies, conform, metrics, movement, profile, quality, upsert, validation
+from fleetspark.operators import anomalies, clustering, conform, metrics, movement, profile, quality, upsert, validation
 from fleetspark.plans import reports
 from fleetspark.sources import feed_csv
 from fleetspark.sources import tables as T
@@ -235,3 +236,23 @@ def fuel_theft_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on stored history, then flag the batch's stopped events that lost fuel."""
     model = anomalies.train_fuel_anomaly_model(anomalies.event_features(_history(spark, folder)))
     return anomalies.flag_fuel_theft(model, anomalies.event_features(_enriched(spark, folder)))
+
+
+# Coverage gaps: density clusters of late deliveries, and vehicles near them.
+LATE_SECONDS = 300
+
+
+def late_accepted_positions(spark: SparkSession, folder: str) -> DataFrame:
+    accepted = validation.accepted_events(_raw(spark, folder))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
+    return accepted.where(delay_us > LATE_SECONDS * 1_000_000).select("source_row", "latitude", "longitude")
+
+
+def coverage_gap_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.dbscan(late_accepted_positions(spark, folder), eps_km=0.3, min_points=10)
+
+
+def vehicles_near_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    state = movement.fleet_state_batch(_enriched(spark, folder))
+    clusters = coverage_gap_clusters(spark, folder)
+    return clustering.points_near_clusters(state, clusters, radius_km=1.0)

@@ -205,3 +205,57 @@ FUEL_DROP_ROBUST_SCORES_SQL = (
 )
 FUEL_BURN_RATE_FIT_SQL = _BATCH + DAILY_METRICS_CTE + anomalies.FUEL_BURN_RATE_FIT_SELECT
 ODOMETER_GPS_DIVERGENCE_SQL = _BATCH + anomalies.ODOMETER_GPS_DIVERGENCE_SELECT
+
+# Brute-force density clustering: every pair of late points, components by recursion.
+_HAV = """2 * 6371.0 * asin(sqrt(least(1.0,
+  pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+
+_CLUSTER_CTE = """,
+pts AS (
+  SELECT source_row, latitude, longitude FROM accepted
+  WHERE epoch_us(received_at) - epoch_us(event_time) > 300000000
+),
+pairs AS (
+  SELECT a.source_row AS a, b.source_row AS b, """ + _HAV + """ AS d
+  FROM pts a JOIN pts b ON abs(a.latitude - b.latitude) <= 0.003
+  WHERE """ + _HAV + """ <= 0.3
+),
+cores AS (SELECT a AS p FROM pairs GROUP BY a HAVING count(*) >= 10),
+core_edges AS (
+  SELECT a, b FROM pairs WHERE a IN (SELECT p FROM cores) AND b IN (SELECT p FROM cores)
+),
+reach(p, label) AS (
+  SELECT p, p FROM cores
+  UNION
+  SELECT e.b, r.label FROM reach r JOIN core_edges e ON r.p = e.a
+),
+core_cluster AS (SELECT p, min(label) AS cluster_id FROM reach GROUP BY p),
+border AS (
+  SELECT a AS p, arg_min(c.cluster_id, (x.d, c.cluster_id)) AS cluster_id
+  FROM pairs x JOIN core_cluster c ON x.b = c.p
+  WHERE x.a NOT IN (SELECT p FROM cores)
+  GROUP BY a
+),
+clustered AS (
+  SELECT p, cluster_id, true AS is_core FROM core_cluster
+  UNION ALL SELECT p, cluster_id, false FROM border
+)
+"""
+
+COVERAGE_GAP_CLUSTERS_SQL = (
+    "WITH RECURSIVE " + RULE_FLAGS_SQL_CTE + _CLUSTER_CTE
+    + """SELECT pts.source_row, pts.latitude, pts.longitude, c.cluster_id, c.is_core
+FROM clustered c JOIN pts ON pts.source_row = c.p"""
+)
+
+VEHICLES_NEAR_COVERAGE_GAPS_SQL = (
+    "WITH RECURSIVE " + RULE_FLAGS_SQL_CTE + ENRICHED_CTE + FLEET_STATE_CTE + _CLUSTER_CTE
+    + """, cpts AS (SELECT pts.latitude, pts.longitude, c.cluster_id FROM clustered c JOIN pts ON pts.source_row = c.p)
+SELECT f.vehicle_id, b.cluster_id, min(d) AS distance_km FROM (
+  SELECT a.vehicle_id, b.cluster_id, """ + _HAV + """ AS d
+  FROM fleet a, cpts b
+) b JOIN fleet f USING (vehicle_id)
+WHERE d <= 1.0
+GROUP BY f.vehicle_id, b.cluster_id"""
+)
