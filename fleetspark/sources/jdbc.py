@@ -1,0 +1,81 @@
+"""Copying the store's tables into a relational database over JDBC.
+
+Connection settings come from the environment: ``DB_JDBC_URL`` if set, else a PostgreSQL
+URL built from ``DB_HOST``, ``DB_PORT`` and ``DB_NAME``; credentials from ``DB_USER`` and
+``DB_PASSWORD``. Rows go out in pages of 10,000 (the JDBC ``batchsize``), written by the
+executors in parallel.
+
+Insert-only tables (history, quarantine) first read the database's existing keys and
+send only new rows, so exporting the same data twice adds nothing. Fleet state and daily
+metrics are replaced (truncate and insert), which is how their values follow the store.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetspark.schemas import DAILY_METRICS, FLEET_STATE, HISTORY, QUARANTINE, STORED_KEYS
+from fleetspark.sources.store import TelemetryStore
+
+PAGE_SIZE = 10_000
+
+
+def connection_from_env(env: Mapping[str, str] | None = None) -> tuple[str, dict[str, str]]:
+    """(JDBC URL, connection properties) from environment variables."""
+    env = os.environ if env is None else env
+    url = env.get("DB_JDBC_URL")
+    if not url:
+        missing = [k for k in ("DB_HOST", "DB_PORT", "DB_NAME") if not env.get(k)]
+        if missing:
+            raise ValueError(f"database settings missing from the environment: {', '.join(missing)}")
+        url = f"jdbc:postgresql://{env['DB_HOST']}:{env['DB_PORT']}/{env['DB_NAME']}"
+    props = {"batchsize": str(PAGE_SIZE)}
+    if env.get("DB_USER"):
+        props["user"] = env["DB_USER"]
+    if env.get("DB_PASSWORD"):
+        props["password"] = env["DB_PASSWORD"]
+    if env.get("DB_DRIVER"):
+        props["driver"] = env["DB_DRIVER"]
+    return url, props
+
+
+def _existing_keys(spark: SparkSession, url: str, props: dict[str, str], table: str, key: str) -> DataFrame | None:
+    try:
+        return spark.read.jdbc(url, f"(SELECT {key} FROM {table}) existing_keys", properties=props)
+    except Exception:
+        return None
+
+
+def export_table(
+    spark: SparkSession, rows: DataFrame, table: str, url: str, props: dict[str, str], insert_only: bool
+) -> None:
+    if insert_only:
+        key = STORED_KEYS[table][0]
+        existing = _existing_keys(spark, url, props, table, key)
+        if existing is not None:
+            existing = existing.select(F.col(key).alias("_existing"))
+            rows = rows.join(existing, rows[key].eqNullSafe(existing["_existing"]), "left_anti")
+        rows.write.jdbc(url, table, mode="append", properties=props)
+    else:
+        rows.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=props)
+
+
+def export_to_database(spark: SparkSession, store_root: str, env: Mapping[str, str] | None = None) -> DataFrame:
+    """Export the four tables; returns (table_name, row_count) read back from the database."""
+    url, props = connection_from_env(env)
+    store = TelemetryStore(spark, store_root)
+    for table, insert_only in ((HISTORY, True), (QUARANTINE, True), (FLEET_STATE, False), (DAILY_METRICS, False)):
+        export_table(spark, store.read(table), table, url, props, insert_only)
+    counts = [
+        spark.read.jdbc(url, f"(SELECT count(*) AS row_count FROM {t}) c", properties=props)
+        .select(F.lit(t).alias("table_name"), F.col("row_count").cast("bigint"))
+        for t in (HISTORY, QUARANTINE, FLEET_STATE, DAILY_METRICS)
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
