@@ -28,6 +28,7 @@ from fleetspark.functions.timecols import micros_between
 from fleetspark.operators.movement import EVENT_ORDER
 from fleetspark.operators.ranking import exact_medians
 from fleetspark.operators.sequence import with_previous
+from fleetspark.session import ensure_checkpoint_dir
 
 MIN_DROP_PCT = 5.0
 MAD_SCALE = 1.4826
@@ -69,7 +70,12 @@ def fuel_drop_while_stopped(accepted: DataFrame, min_drop: float = MIN_DROP_PCT)
 
 
 def fuel_drop_robust_scores(accepted: DataFrame) -> DataFrame:
-    """Every fuel change scored as (drop - median) / (1.4826 MAD) within its vehicle."""
+    """Every fuel change scored as (drop - median) / (1.4826 MAD) within its vehicle.
+
+    The pairs (three narrow columns) feed both median passes several times, so they are
+    checkpointed once into the shared checkpoint folder instead of being recomputed.
+    """
+    ensure_checkpoint_dir(accepted.sparkSession)
     pairs = (
         fuel_pairs(accepted)
         .where(F.col("previous_fuel_level").isNotNull() & F.col("fuel_level").isNotNull())
@@ -78,6 +84,7 @@ def fuel_drop_robust_scores(accepted: DataFrame) -> DataFrame:
             "source_row",
             (F.col("previous_fuel_level") - F.col("fuel_level")).alias("fuel_drop"),
         )
+        .checkpoint()
     )
     medians = exact_medians(pairs, "vehicle_id", "fuel_drop").withColumnRenamed("median", "_m")
     centred = pairs.join(medians, "vehicle_id").withColumn(

@@ -40,6 +40,10 @@ def with_previous(
     rows). ``bucket`` must be non-decreasing along that order; it defaults to the hour of
     the first order column. ``has_previous`` tells whether a previous row exists, since the
     previous value itself may be null.
+
+    The per-bucket last rows are read from ``df`` a second time, with only the key, order
+    and carried columns (Spark prunes the rest), which costs less than writing ``df`` out
+    to share it; callers with an expensive ``df`` used elsewhere too should materialise it.
     """
     if bucket is None:
         bucket = hour_bucket(order[0])
