@@ -98,12 +98,26 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _write_marker(spark: SparkSession, path: str, load_id: str, now: datetime, has_accepted: bool) -> None:
-    """A small JSON marker file: which load, when, and whether it had accepted rows."""
-    marker = {"load_id": load_id, "load_time": now.isoformat(), "has_accepted": has_accepted}
+def _write_marker(
+    spark: SparkSession, path: str, load_id: str, now: datetime, has_accepted: bool,
+    accepted: int = 0, dates: int = 0,
+) -> None:
+    """A small JSON marker file: which load, when, and how many accepted rows and dates."""
+    marker = {
+        "load_id": load_id, "load_time": now.isoformat(), "has_accepted": has_accepted,
+        "accepted": accepted, "dates": dates,
+    }
     write_text_file(spark, path, json.dumps(marker))
 
 
+# Target rows per written file of a partitioned table.
+ROWS_PER_FILE = 2_000_000
+
+
+def _files_per_partition(rows: int, partitions: int) -> int:
+    return max(1, -(-rows // (max(1, partitions) * ROWS_PER_FILE)))
+
+
 def _publish(
     store: TelemetryStore,
     load_id: str,
@@ -112,6 +126,8 @@ def _publish(
 ) -> None:
     """Apply a staged load to the tables. Safe to run again after any interruption."""
     spark = store.spark
+    marker = json.loads(read_text_file(spark, store.load_path(load_id, READY)) or "{}")
+    spread = _files_per_partition(marker.get("accepted", 0), marker.get("dates", 1))
 
     def staged(name: str) -> DataFrame:
         return spark.read.parquet(store.load_path(load_id, name))
@@ -119,7 +135,7 @@ def _publish(
     def appended(table: str, rows: DataFrame) -> None:
         stored_ids = store.read(table).select(F.col("tracking_id").alias("_sid"))
         fresh = rows.join(stored_ids, rows["tracking_id"].eqNullSafe(stored_ids["_sid"]), "left_anti")
-        store.write_table(table, fresh, "append")
+        store.write_table(table, fresh, "append", files_per_partition=spread)
         if after_write:
             after_write(table)
 
@@ -211,7 +227,9 @@ def telemetry_batch_load(
                 upsert.daily_metrics_after_upsert(stored_days, daily, now),
                 store.load_path(load_id, "daily_metrics"),
             )
-        _write_marker(spark, store.load_path(load_id, READY), load_id, now, has_accepted)
+        _write_marker(
+            spark, store.load_path(load_id, READY), load_id, now, has_accepted, accepted_n, len(touched_dates)
+        )
     except Exception:
         # Nothing was published: drop this run's own staging and re-raise.
         remove_own_folder(spark, store.load_path(load_id))
