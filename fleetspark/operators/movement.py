@@ -21,12 +21,18 @@ LOW_FUEL_PCT = 15.0
 OVERSPEED_KMH = 80.0
 
 
-def enrich_events(accepted: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Add ``distance_diff_km``, ``time_diff_seconds`` and ``is_odometer_reset``."""
+def enrich_events(
+    accepted: DataFrame, radius_km: float = EARTH_RADIUS_KM, scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """Add ``distance_diff_km``, ``time_diff_seconds`` and ``is_odometer_reset``.
+
+    ``scope`` names columns that split rows into independent batches (for example the
+    delivered file): the previous row is then looked up within the same batch only.
+    """
     columns = accepted.columns
     prev = with_previous(
         accepted,
-        key="vehicle_id",
+        key=[*scope, "vehicle_id"],
         order=EVENT_ORDER,
         values=("latitude", "longitude", "event_time", "odometer_km"),
         prefix="_prev_",

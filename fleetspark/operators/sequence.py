@@ -27,7 +27,7 @@ def hour_bucket(time_col: str) -> Column:
 
 def with_previous(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
     prefix: str = "prev_",
@@ -45,6 +45,7 @@ def with_previous(
     and carried columns (Spark prunes the rest), which costs less than writing ``df`` out
     to share it; callers with an expensive ``df`` used elsewhere too should materialise it.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if bucket is None:
         bucket = hour_bucket(order[0])
     order_cols = list(order)
@@ -54,7 +55,7 @@ def with_previous(
         return F.col(c).asc_nulls_first() if nulls_first else F.col(c).asc_nulls_last()
 
     bucketed = df.withColumn(_BUCKET, bucket)
-    within = Window.partitionBy(key, _BUCKET).orderBy(*[asc(c) for c in order_cols])
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(*[asc(c) for c in order_cols])
     ranked = bucketed.withColumn("_rn", F.row_number().over(within)).withColumn(
         _PREV, F.lag(carried).over(within)
     )
@@ -62,31 +63,31 @@ def with_previous(
     # Last row of each (key, bucket). It reads the window's output, which is already
     # clustered by (key, bucket), so it adds no shuffle of the full rows.
     order_struct = F.struct(*[F.col(c) for c in order_cols])
-    last_rows = ranked.groupBy(key, _BUCKET).agg(
+    last_rows = ranked.groupBy(*keys, _BUCKET).agg(
         F.max_by(carried, order_struct).alias("last")
     )
     # The next non-empty bucket of the same key inherits that row. One row per bucket, so
     # even the busiest key has only as many rows here as its time span has buckets.
-    by_bucket = Window.partitionBy(key).orderBy(F.col(_BUCKET).asc_nulls_first())
+    by_bucket = Window.partitionBy(*keys).orderBy(F.col(_BUCKET).asc_nulls_first())
     carries = (
         last_rows.withColumn("_next", F.lead(F.col(_BUCKET)).over(by_bucket))
         .where(F.col("_next").isNotNull())
         .select(
-            F.col(key).alias("_carry_key"),
+            *[F.col(k).alias(f"_carry_key{i}") for i, k in enumerate(keys)],
             F.col("_next").alias("_carry_bucket"),
             F.col("last").alias("_carry_prev"),
         )
     )
     # Null-safe: rows without a key (or without a time) still form one ordered group.
-    joined = ranked.join(
-        carries,
-        on=ranked[key].eqNullSafe(carries["_carry_key"])
-        & ranked[_BUCKET].eqNullSafe(carries["_carry_bucket"]),
-        how="left",
-    )
+    cond = ranked[_BUCKET].eqNullSafe(carries["_carry_bucket"])
+    for i, k in enumerate(keys):
+        cond = cond & ranked[k].eqNullSafe(carries[f"_carry_key{i}"])
+    joined = ranked.join(carries, on=cond, how="left")
     prev = F.when(F.col("_rn") == 1, F.col("_carry_prev")).otherwise(F.col(_PREV))
     out = joined.withColumn(_PREV, prev)
     out = out.withColumn("has_previous", F.col(_PREV).isNotNull())
     for v in values:
         out = out.withColumn(prefix + v, F.col(f"{_PREV}.{v}"))
-    return out.drop(_BUCKET, "_rn", _PREV, "_carry_prev", "_carry_key", "_carry_bucket")
+    return out.drop(
+        _BUCKET, "_rn", _PREV, "_carry_prev", "_carry_bucket", *[f"_carry_key{i}" for i in range(len(keys))]
+    )

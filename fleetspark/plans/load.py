@@ -32,9 +32,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.functions.labels import REASONS
 from fleetspark.operators import conform, metrics, movement, upsert, validation
 from fleetspark.schemas import (
     BATCH_COLUMNS,
@@ -166,69 +167,146 @@ def recover_pending_loads(store: TelemetryStore) -> list[str]:
     return [m["load_id"] for m in pending]
 
 
-def telemetry_batch_load(
-    spark: SparkSession,
-    raw: DataFrame,
-    store_root: str,
-    now: datetime,
-    load_id: str | None = None,
-    after_write: Callable[[str], None] | None = None,
-) -> LoadOutcome:
-    """Load one raw batch into the store at ``store_root`` with load time ``now``.
+@dataclass
+class PreparedBatch:
+    """A batch validated and enriched, staged as files, with its counts and checks."""
 
-    ``after_write`` is called with a table name after each table is written; it lets
-    callers observe progress (or stop the load part-way, to exercise recovery).
-    Raises :class:`~fleetspark.operators.conform.StoredRuleViolation` or
-    :class:`~fleetspark.operators.upsert.RepeatedKeyError` before any write when the batch
-    would break a stored rule.
+    quarantine: DataFrame
+    enriched: DataFrame
+    total: int
+    accepted: int
+    reasons: dict[str, int]
+    violations: dict[str, int]
+    dates: list
+
+    @property
+    def rejected(self) -> int:
+        return sum(self.reasons.values())
+
+
+def _history_checks():
+    return conform.violation_checks(list(STORED_SCHEMAS[HISTORY].fieldNames()[:15]) + ["distance_diff_km"])
+
+
+def prepare_batch(raw: DataFrame, stage_root: str) -> PreparedBatch:
+    """Validate and enrich ``raw`` once, staging both results under ``stage_root``.
+
+    Counts, reason counts, stored-rule checks and touched dates are observed while the two
+    staging writes run, instead of by extra passes over the data.
     """
-    started = time.time()
-    store = TelemetryStore(spark, store_root)
-    recover_pending_loads(store)
-    load_id = load_id or f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    raw = raw.select(*BATCH_COLUMNS)
+    quarantine_seen = Observation("quarantine")
+    quarantine = _stage(
+        validation.quarantine_batch(raw).observe(
+            quarantine_seen, *[F.count_if(F.col("error_reason") == r).alias(r) for r in REASONS]
+        ),
+        f"{stage_root}/quarantine_batch",
+    )
+    enriched_seen = Observation("enriched")
+    enriched = _stage(
+        movement.enrich_events(validation.remove_quarantined(raw, quarantine)).observe(
+            enriched_seen,
+            F.count(F.lit(1)).alias("_rows"),
+            F.collect_set(F.to_date("event_time")).alias("_dates"),
+            *[F.count_if(pred).alias(f"{c}|{rule}") for c, rule, pred in _history_checks()],
+        ),
+        f"{stage_root}/enriched",
+    )
+    seen = enriched_seen.get
+    return PreparedBatch(
+        quarantine=quarantine,
+        enriched=enriched,
+        total=raw.count(),
+        accepted=seen["_rows"],
+        reasons={r: n for r, n in quarantine_seen.get.items() if n},
+        violations={k: v for k, v in seen.items() if "|" in k and v},
+        dates=sorted(d for d in seen["_dates"] if d is not None),
+    )
 
+
+def prepare_files(raw: DataFrame, stage_root: str, file_col: str = "ingest_file") -> dict[str, PreparedBatch]:
+    """Validate and enrich every delivered file as its own batch, in one distributed pass.
+
+    Duplicates and previous rows are looked up within a file only. Results are staged
+    partitioned by file, and per-file counts and checks come from one grouped aggregate,
+    so a file-by-file load starts from files instead of recomputing each batch.
+    """
+    scope = (file_col,)
+    raw = raw.select(*BATCH_COLUMNS)
+    spark = raw.sparkSession
+    quarantine = validation.quarantine_batch(raw, scope=scope)
+    quarantine.write.mode("overwrite").partitionBy(file_col).parquet(f"{stage_root}/quarantine_batch")
+    quarantine = spark.read.parquet(f"{stage_root}/quarantine_batch")
+    enriched = movement.enrich_events(validation.remove_quarantined(raw, quarantine, scope), scope=scope)
+    enriched.write.mode("overwrite").partitionBy(file_col).parquet(f"{stage_root}/enriched")
+    enriched = spark.read.parquet(f"{stage_root}/enriched")
+
+    totals = {r[0]: r[1] for r in raw.groupBy(file_col).count().collect()}
+    reasons: dict[str, dict[str, int]] = {}
+    for r in quarantine.groupBy(file_col, "error_reason").count().collect():
+        reasons.setdefault(r[0], {})[r[1]] = r[2]
+    per_file = enriched.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.collect_set(F.to_date("event_time")).alias("_dates"),
+        *[F.count_if(pred).alias(f"{c}|{rule}") for c, rule, pred in _history_checks()],
+    ).collect()
+    stats = {r[file_col]: r.asDict() for r in per_file}
+    prepared = {}
+    for name, total in totals.items():
+        seen = stats.get(name, {"_rows": 0, "_dates": []})
+        prepared[name] = PreparedBatch(
+            quarantine=quarantine.where(F.col(file_col) == name).select(*BATCH_COLUMNS, "error_reason"),
+            enriched=enriched.where(F.col(file_col) == name).select(
+                *BATCH_COLUMNS, "distance_diff_km", "time_diff_seconds", "is_odometer_reset"
+            ),
+            total=total,
+            accepted=seen["_rows"],
+            reasons=reasons.get(name, {}),
+            violations={k: v for k, v in seen.items() if "|" in k and v},
+            dates=sorted(d for d in seen["_dates"] if d is not None),
+        )
+    return prepared
+
+
+def load_prepared(
+    store: TelemetryStore,
+    batch: PreparedBatch,
+    now: datetime,
+    load_id: str,
+    after_write: Callable[[str], None] | None = None,
+) -> None:
+    """Check, stage and publish the table changes of a prepared batch (see module notes)."""
+    spark = store.spark
     try:
-        raw = raw.select(*BATCH_COLUMNS)
-        quarantine = _stage(validation.quarantine_batch(raw), store.load_path(load_id, "quarantine_batch"))
-        accepted = validation.remove_quarantined(raw, quarantine)
-        enriched = _stage(movement.enrich_events(accepted), store.load_path(load_id, "enriched"))
-
-        total = raw.count()
-        accepted_n = enriched.count()
-        reasons = {r.error_reason: r.rejected_ids for r in metrics.error_distribution(quarantine).collect()}
-        rejected_n = sum(reasons.values())
-        has_accepted = accepted_n > 0
-
-        # Every stored rule is checked before the first write.
-        touched_dates: list = []
+        has_accepted = batch.accepted > 0
         if has_accepted:
-            conform.assert_no_violations(
-                enriched.select(*STORED_SCHEMAS[HISTORY].fieldNames()[:15], "distance_diff_km"),
-                "accepted events",
-            )
-            daily = metrics.daily_metrics_batch(enriched)
-            touched_dates = upsert.touched_dates_of(daily)
-
+            if batch.violations:
+                detail = ", ".join(f"{k.replace('|', ':')}={v}" for k, v in sorted(batch.violations.items()))
+                raise conform.StoredRuleViolation(f"accepted events would break stored rules: {detail}")
+            daily = metrics.daily_metrics_batch(batch.enriched)
+            upsert.assert_unique_daily_keys(daily)
         _stage(
-            upsert.new_quarantine_rows(store.read(QUARANTINE), quarantine, now),
+            upsert.new_quarantine_rows(store.read(QUARANTINE), batch.quarantine, now),
             store.load_path(load_id, "quarantine_new"),
         )
         if has_accepted:
             _stage(
-                upsert.new_history_rows(store.read(HISTORY), enriched, now),
+                upsert.new_history_rows(store.read(HISTORY), batch.enriched, now),
                 store.load_path(load_id, "history_new"),
             )
             _stage(
-                upsert.fleet_state_after_upsert(store.read(FLEET_STATE), movement.fleet_state_batch(enriched), now),
+                upsert.fleet_state_after_upsert(
+                    store.read(FLEET_STATE), movement.fleet_state_batch(batch.enriched), now
+                ),
                 store.load_path(load_id, "fleet_state"),
             )
-            stored_days = store.read(DAILY_METRICS).where(F.col("operational_date").isin(touched_dates))
+            stored_days = store.read(DAILY_METRICS).where(F.col("operational_date").isin(batch.dates))
             _stage(
                 upsert.daily_metrics_after_upsert(stored_days, daily, now),
                 store.load_path(load_id, "daily_metrics"),
             )
         _write_marker(
-            spark, store.load_path(load_id, READY), load_id, now, has_accepted, accepted_n, len(touched_dates)
+            spark, store.load_path(load_id, READY), load_id, now, has_accepted, batch.accepted, len(batch.dates)
         )
     except Exception:
         # Nothing was published: drop this run's own staging and re-raise.
@@ -240,12 +318,43 @@ def telemetry_batch_load(
     for name in ("quarantine_batch", "enriched", "quarantine_new", "history_new", "fleet_state", "daily_metrics"):
         remove_own_folder(spark, store.load_path(load_id, name))
 
+
+def _new_load_id(now: datetime) -> str:
+    return f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def telemetry_batch_load(
+    spark: SparkSession,
+    raw: DataFrame,
+    store_root: str,
+    now: datetime,
+    load_id: str | None = None,
+    after_write: Callable[[str], None] | None = None,
+) -> LoadOutcome:
+    """Load one raw batch into the store at ``store_root`` with load time ``now``.
+
+    ``after_write`` is called with a table name after each table is written; it lets
+    callers observe progress (or stop the load part-way, to exercise recovery).
+    Raises :class:`~fleetspark.operators.conform.StoredRuleViolation` or
+    :class:`~fleetspark.operators.upsert.RepeatedKeyError` before any write when the batch
+    would break a stored rule.
+    """
+    started = time.time()
+    store = TelemetryStore(spark, store_root)
+    recover_pending_loads(store)
+    load_id = load_id or _new_load_id(now)
+    try:
+        batch = prepare_batch(raw, store.load_path(load_id))
+    except Exception:
+        remove_own_folder(spark, store.load_path(load_id))
+        raise
+    load_prepared(store, batch, now, load_id, after_write)
     return LoadOutcome(
         load_id=load_id,
-        total_records=total,
-        accepted_records=accepted_n,
-        rejected_records=rejected_n,
-        reasons=reasons,
+        total_records=batch.total,
+        accepted_records=batch.accepted,
+        rejected_records=batch.rejected,
+        reasons=batch.reasons,
         started=started,
         finished=time.time(),
     )
@@ -275,16 +384,31 @@ def sequential_file_loads(
     """Load ``raw`` file by file in arrival order, as daily scheduled runs would.
 
     Files are ordered by their smallest ``source_row``; file ``i`` (from 0) loads with load
-    time ``now + i`` seconds onto the store left by the previous file. The first file that
-    breaks a stored rule raises; earlier files stay loaded.
+    time ``now + i`` seconds onto the store left by the previous file, so each file is its
+    own batch (duplicates and previous rows within the file only). Validation and
+    enrichment of all files run once, up front; then each file's changes are merged and
+    published in order. The first file that breaks a stored rule raises; earlier files
+    stay loaded.
     """
+    store = TelemetryStore(spark, store_root)
+    recover_pending_loads(store)
+    run_id = _new_load_id(now)
+    stage_root = store.load_path(f"{run_id}-files")
     order = (
         raw.groupBy(file_col).agg(F.min("source_row").alias("_first")).orderBy("_first", file_col).collect()
     )
+    prepared = prepare_files(raw, stage_root, file_col)
     outcomes = []
-    for i, row in enumerate(order):
-        batch = raw.where(F.col(file_col) == row[file_col])
-        outcomes.append(
-            telemetry_batch_load(spark, batch, store_root, now + timedelta(seconds=i))
-        )
+    try:
+        for i, row in enumerate(order):
+            started = time.time()
+            batch = prepared[row[file_col]]
+            load_at = now + timedelta(seconds=i)
+            load_id = _new_load_id(load_at)
+            load_prepared(store, batch, load_at, load_id)
+            outcomes.append(
+                LoadOutcome(load_id, batch.total, batch.accepted, batch.rejected, batch.reasons, started, time.time())
+            )
+    finally:
+        remove_own_folder(spark, stage_root)
     return outcomes
