@@ -335,3 +335,41 @@ FROM (
 ) t
 WHERE odometer_km < prev
 """
+
+
+def stored_history_profile(history: DataFrame) -> DataFrame:
+    """Numeric profile of stored history: speed, fuel, battery, odometer, stored distance and
+    time gap, plus ``zero_position`` (1 when a stored position is exactly (0, 0), a glitch
+    that validation lets through; its mean is the share of such rows)."""
+    columns = ("speed", "fuel_level", "battery_level", "odometer_km", "distance_diff_km", "time_diff_seconds")
+    as_doubles = history.select(
+        *[F.col(c).cast("double").alias(c) for c in columns],
+        ((F.col("latitude") == 0) & (F.col("longitude") == 0)).cast("double").alias("zero_position"),
+    )
+    return numeric_profile(as_doubles, (*columns, "zero_position"))
+
+
+STORED_HISTORY_PROFILE_SQL = """
+WITH longs AS (
+  SELECT 'speed' AS column_name, speed::DOUBLE AS v FROM history_store
+  UNION ALL SELECT 'fuel_level', fuel_level::DOUBLE FROM history_store
+  UNION ALL SELECT 'battery_level', battery_level::DOUBLE FROM history_store
+  UNION ALL SELECT 'odometer_km', odometer_km::DOUBLE FROM history_store
+  UNION ALL SELECT 'distance_diff_km', distance_diff_km::DOUBLE FROM history_store
+  UNION ALL SELECT 'time_diff_seconds', time_diff_seconds::DOUBLE FROM history_store
+  UNION ALL SELECT 'zero_position', CASE WHEN latitude = 0 AND longitude = 0 THEN 1.0 ELSE 0.0 END FROM history_store
+),
+s AS (
+  SELECT column_name, count(v)::BIGINT AS value_count,
+         count(*) FILTER (WHERE v IS NULL)::BIGINT AS null_count,
+         avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, max(v) AS max,
+         list_sort(list(v) FILTER (WHERE v IS NOT NULL)) AS vs
+  FROM longs GROUP BY column_name
+)
+SELECT column_name, value_count, null_count, mean, std, min,
+       vs[CAST(round((value_count - 1) * 0.25) AS BIGINT) + 1] AS q25,
+       vs[CAST(round((value_count - 1) * 0.5) AS BIGINT) + 1] AS median,
+       vs[CAST(round((value_count - 1) * 0.75) AS BIGINT) + 1] AS q75,
+       max
+FROM s
+"""

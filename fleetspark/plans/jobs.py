@@ -256,3 +256,14 @@ def vehicles_near_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     state = movement.fleet_state_batch(_enriched(spark, folder))
     clusters = coverage_gap_clusters(spark, folder)
     return clustering.points_near_clusters(state, clusters, radius_km=1.0)
+
+
+# Checks of the stored tables themselves.
+def stored_history_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.stored_history_profile(_history(spark, folder))
+
+
+def daily_metrics_from_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_metrics_from_history(
+        _history(spark, folder), T.read_table(spark, folder, T.DAILY_METRICS_STORE)
+    )

@@ -294,3 +294,69 @@ SELECT coalesce(h.vehicle_id, d.vehicle_id) AS vehicle_id,
        (h.h - d.d)::DOUBLE AS difference_km
 FROM h FULL OUTER JOIN d ON h.vehicle_id = d.vehicle_id AND h.operational_date = d.operational_date
 """
+
+
+def daily_metrics_from_history(history: DataFrame, daily: DataFrame, overspeed_kmh: float = 80.0) -> DataFrame:
+    """Every stored vehicle-day recomputed from stored history, next to the stored figures.
+
+    Stored daily rows of partial-day loads or of older companies drift from the history;
+    this lists, per (vehicle, date), the measures recomputed from all stored events (in
+    event-time order, then tracking id) and the stored ones, with ``matches`` telling
+    whether the five measures agree. Only partial aggregates and one keyed join.
+    """
+    order = F.struct(F.col("event_time"), F.col("tracking_id"))
+    recomputed = history.groupBy("vehicle_id", F.col("event_date").alias("operational_date")).agg(
+        F.round(F.sum("distance_diff_km"), 2).cast("decimal(12,2)").alias("history_distance_km"),
+        F.round(F.avg("speed"), 2).cast("decimal(5,2)").alias("history_avg_speed_kmh"),
+        F.max("speed").alias("history_max_speed_kmh"),
+        (F.min_by("fuel_level", order) - F.max_by("fuel_level", order)).alias("history_fuel_used_pct"),
+        F.count_if(F.col("speed") > overspeed_kmh).cast("int").alias("history_overspeed_events"),
+    )
+    stored = daily.dropDuplicates().select(
+        "vehicle_id", "operational_date", "total_distance_km", "avg_speed_kmh", "max_speed_kmh",
+        "estimated_fuel_consumption_pct", "overspeed_events_count",
+    )
+    joined = recomputed.join(stored, ["vehicle_id", "operational_date"], "full_outer")
+    same = (
+        F.col("history_distance_km").eqNullSafe(F.col("total_distance_km"))
+        & F.col("history_avg_speed_kmh").eqNullSafe(F.col("avg_speed_kmh"))
+        & F.col("history_max_speed_kmh").eqNullSafe(F.col("max_speed_kmh"))
+        & F.col("history_fuel_used_pct").eqNullSafe(F.col("estimated_fuel_consumption_pct"))
+        & F.col("history_overspeed_events").eqNullSafe(F.col("overspeed_events_count"))
+    )
+    return joined.select(
+        "vehicle_id", "operational_date",
+        "history_distance_km", "total_distance_km",
+        "history_avg_speed_kmh", "avg_speed_kmh",
+        "history_max_speed_kmh", "max_speed_kmh",
+        "history_fuel_used_pct", "estimated_fuel_consumption_pct",
+        "history_overspeed_events", "overspeed_events_count",
+        same.alias("matches"),
+    )
+
+
+DAILY_METRICS_FROM_HISTORY_SQL = """
+WITH r AS (
+  SELECT vehicle_id, event_date AS operational_date,
+    round(sum(distance_diff_km), 2)::DECIMAL(12, 2) AS history_distance_km,
+    (sign(sum(speed * 100)::BIGINT) * floor((2 * abs(sum(speed * 100)::BIGINT) + count(speed))
+       / (2e0 * count(speed))) / 1e2)::DECIMAL(5, 2) AS history_avg_speed_kmh,
+    max(speed) AS history_max_speed_kmh,
+    arg_min_null(fuel_level, (event_time, tracking_id)) - arg_max_null(fuel_level, (event_time, tracking_id))
+      AS history_fuel_used_pct,
+    count(*) FILTER (WHERE speed > 80)::INTEGER AS history_overspeed_events
+  FROM history_store GROUP BY 1, 2
+), s AS (SELECT DISTINCT vehicle_id, operational_date, total_distance_km, avg_speed_kmh, max_speed_kmh,
+                estimated_fuel_consumption_pct, overspeed_events_count FROM daily_metrics_store)
+SELECT coalesce(r.vehicle_id, s.vehicle_id) AS vehicle_id,
+  coalesce(r.operational_date, s.operational_date) AS operational_date,
+  history_distance_km, total_distance_km, history_avg_speed_kmh, avg_speed_kmh,
+  history_max_speed_kmh, max_speed_kmh, history_fuel_used_pct, estimated_fuel_consumption_pct,
+  history_overspeed_events, overspeed_events_count,
+  (history_distance_km IS NOT DISTINCT FROM total_distance_km
+   AND history_avg_speed_kmh IS NOT DISTINCT FROM avg_speed_kmh
+   AND history_max_speed_kmh IS NOT DISTINCT FROM max_speed_kmh
+   AND history_fuel_used_pct IS NOT DISTINCT FROM estimated_fuel_consumption_pct
+   AND history_overspeed_events IS NOT DISTINCT FROM overspeed_events_count) AS matches
+FROM r FULL OUTER JOIN s ON r.vehicle_id = s.vehicle_id AND r.operational_date = s.operational_date
+"""

@@ -1,0 +1,24 @@
+"""Database connection settings of the export come from the environment."""
+
+from __future__ import annotations
+
+import pytest
+
+from fleetspark.sources.jdbc import PAGE_SIZE, connection_from_env
+
+
+def test_url_from_host_port_and_name():
+    # Made-up connection settings for the test.
+    url, props = connection_from_env(
+        {"DB_HOST": "db.example", "DB_PORT": "5432", "DB_NAME": "fleet", "DB_USER": "loader", "DB_PASSWORD": "x"}
+    )
+    assert url == "jdbc:postgresql://db.example:5432/fleet"
+    assert props == {"batchsize": str(PAGE_SIZE), "user": "loader", "password": "x"}
+    assert PAGE_SIZE == 10_000
+
+
+def test_explicit_url_wins_and_missing_settings_fail():
+    url, _ = connection_from_env({"DB_JDBC_URL": "jdbc:other://h/db"})
+    assert url == "jdbc:other://h/db"
+    with pytest.raises(ValueError):
+        connection_from_env({"DB_HOST": "h"})

@@ -62,6 +62,8 @@ CASES = {
     "fuel_drop_robust_scores": (jobs.fuel_drop_robust_scores, reference_sql.FUEL_DROP_ROBUST_SCORES_SQL),
     "fuel_burn_rate_fit": (jobs.fuel_burn_rate_fit, reference_sql.FUEL_BURN_RATE_FIT_SQL),
     "odometer_gps_divergence": (jobs.odometer_gps_divergence, reference_sql.ODOMETER_GPS_DIVERGENCE_SQL),
+    "stored_history_profile": (jobs.stored_history_profile, profile.STORED_HISTORY_PROFILE_SQL),
+    "daily_metrics_from_history": (jobs.daily_metrics_from_history, reports.DAILY_METRICS_FROM_HISTORY_SQL),
     "coverage_gap_clusters": (jobs.coverage_gap_clusters, reference_sql.COVERAGE_GAP_CLUSTERS_SQL),
     "vehicles_near_coverage_gaps": (
         jobs.vehicles_near_coverage_gaps,
