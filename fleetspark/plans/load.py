@@ -10,9 +10,10 @@ Order of work:
    violation raises before the first write.
 4. Compute the four table changes against the current store and stage them, then write a
    ``ready`` marker.
-5. Publish: append new quarantine and history rows (keys are re-checked against the
-   stored ones, so publishing twice adds nothing), replace the fleet state, and replace
+5. Publish: append new quarantine and history rows, replace the fleet state, and replace
    the touched daily partitions. Then write a ``done`` marker and remove the staging.
+   When an interrupted load is redone, the staged new rows are checked against the stored
+   keys again, so publishing twice adds nothing.
 
 Recovery. Publishing reads only staged files and is idempotent, so a load interrupted
 after its ``ready`` marker is completed by the next run before that run starts its own
@@ -124,8 +125,15 @@ def _publish(
     load_id: str,
     has_accepted: bool,
     after_write: Callable[[str], None] | None = None,
+    recheck_keys: bool = True,
 ) -> None:
-    """Apply a staged load to the tables. Safe to run again after any interruption."""
+    """Apply a staged load to the tables. Safe to run again after any interruption.
+
+    With ``recheck_keys`` the staged new rows are anti-joined against the stored keys once
+    more, which makes a redo after a partial publish add nothing twice. The first publish
+    of a load, right after staging against the same store (one writer), skips that
+    second scan of the stored keys.
+    """
     spark = store.spark
     marker = json.loads(read_text_file(spark, store.load_path(load_id, READY)) or "{}")
     spread = _files_per_partition(marker.get("accepted", 0), marker.get("dates", 1))
@@ -134,9 +142,10 @@ def _publish(
         return spark.read.parquet(store.load_path(load_id, name))
 
     def appended(table: str, rows: DataFrame) -> None:
-        stored_ids = store.read(table).select(F.col("tracking_id").alias("_sid"))
-        fresh = rows.join(stored_ids, rows["tracking_id"].eqNullSafe(stored_ids["_sid"]), "left_anti")
-        store.write_table(table, fresh, "append", files_per_partition=spread)
+        if recheck_keys:
+            stored_ids = store.read(table).select(F.col("tracking_id").alias("_sid"))
+            rows = rows.join(stored_ids, rows["tracking_id"].eqNullSafe(stored_ids["_sid"]), "left_anti")
+        store.write_table(table, rows, "append", files_per_partition=spread)
         if after_write:
             after_write(table)
 
@@ -313,7 +322,7 @@ def load_prepared(
         remove_own_folder(spark, store.load_path(load_id))
         raise
 
-    _publish(store, load_id, has_accepted, after_write)
+    _publish(store, load_id, has_accepted, after_write, recheck_keys=False)
     _write_marker(spark, store.load_path(load_id, DONE), load_id, now, has_accepted)
     for name in ("quarantine_batch", "enriched", "quarantine_new", "history_new", "fleet_state", "daily_metrics"):
         remove_own_folder(spark, store.load_path(load_id, name))
