@@ -47,10 +47,12 @@ class TelemetryStore:
     def read(self, table: str) -> DataFrame:
         """The stored table with its declared schema; empty if it was never written."""
         schema = STORED_SCHEMAS[table]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        if exists(self.spark, self.path(table)):
+            try:
+                return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+            except AnalysisException:
+                pass
+        return self.spark.createDataFrame([], schema)
 
     def write_table(self, table: str, rows: DataFrame, mode: str, files_per_partition: int = 1) -> None:
         """Write ``rows`` in the stored column order; partitioned tables by their column.
