@@ -373,3 +373,9 @@ SELECT column_name, value_count, null_count, mean, std, min,
        max
 FROM s
 """
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """(column_name, data_type) of a frame, as read or as inferred, in column order."""
+    rows = [(name, dtype) for name, dtype in df.dtypes]
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")

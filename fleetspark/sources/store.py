@@ -74,6 +74,15 @@ class TelemetryStore:
             writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
 
+    def create_tables(self) -> list[str]:
+        """Create every stored table that does not exist yet, empty, with its schema."""
+        created = []
+        for table, schema in STORED_SCHEMAS.items():
+            if not exists(self.spark, self.path(table)):
+                self.write_table(table, self.spark.createDataFrame([], schema), "overwrite")
+                created.append(table)
+        return created
+
     def initialise(self, tables: dict[str, DataFrame]) -> None:
         """Create the store from existing tables (for example an earlier system's export)."""
         for table, rows in tables.items():

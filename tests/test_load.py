@@ -130,3 +130,17 @@ def test_entry_point_exit_status(spark, tmp_path):
     missing = run_entry(spark, [str(tmp_path / "absent"), str(tmp_path / "other")])
     assert missing.exit_status == 1
     assert not (tmp_path / "other").exists()
+
+
+def test_create_tables_once(spark, store):
+    assert set(store.create_tables()) == set(STORED_TABLES)
+    assert store.create_tables() == []
+    assert _counts(store) == {t: 0 for t in STORED_TABLES}
+    assert store.read(HISTORY).columns[-1] == "event_date"
+
+
+def test_column_types_of_raw_batch(spark):
+    from fleetspark.operators.profile import column_types
+
+    types = dict(column_types(_batch(spark)).collect())
+    assert types["event_time"] == "timestamp_ntz" and types["passenger_count"] == "int"
