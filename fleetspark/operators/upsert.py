@@ -25,13 +25,24 @@ class RepeatedKeyError(ValueError):
     """Raised when a batch carries one stored key twice."""
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: str = "tracking_id") -> DataFrame:
+    """Rows of a batch whose key is not among the stored keys (null equal to null).
+
+    The stored table can be far larger than the batch, so the stored keys are first
+    narrowed to those that occur in the batch: a semi-join whose small side is the batch's
+    keys (broadcast when small, and a runtime filter source otherwise), which streams the
+    stored key column instead of shuffling it. The batch is then anti-joined against that
+    narrow set.
+    """
+    batch_keys = rows.select(F.col(key).alias("_bk"))
+    stored_keys = stored.select(F.col(key).alias("_sk"))
+    existing = stored_keys.join(batch_keys, stored_keys["_sk"].eqNullSafe(batch_keys["_bk"]), "left_semi")
+    return rows.join(existing, rows[key].eqNullSafe(existing["_sk"]), "left_anti")
+
+
 def new_quarantine_rows(stored: DataFrame, batch_quarantine: DataFrame, now: datetime) -> DataFrame:
     """Batch quarantine rows whose tracking id is not stored yet, as stored rows."""
-    stored_ids = stored.select(F.col("tracking_id").alias("_sid"))
-    fresh = batch_quarantine.join(
-        stored_ids, batch_quarantine["tracking_id"].eqNullSafe(stored_ids["_sid"]), "left_anti"
-    )
-    return to_quarantine_rows(fresh, now)
+    return to_quarantine_rows(not_stored(batch_quarantine, stored), now)
 
 
 def quarantine_after_append(stored: DataFrame, batch_quarantine: DataFrame, now: datetime) -> DataFrame:
@@ -52,10 +63,7 @@ def first_write_per_id(enriched: DataFrame) -> DataFrame:
 
 def new_history_rows(stored: DataFrame, enriched: DataFrame, now: datetime) -> DataFrame:
     """First enriched row of each tracking id not stored yet, in stored types."""
-    stored_ids = stored.select(F.col("tracking_id").alias("_sid"))
-    firsts = first_write_per_id(enriched)
-    fresh = firsts.join(stored_ids, firsts["tracking_id"].eqNullSafe(stored_ids["_sid"]), "left_anti")
-    return to_history_rows(fresh, now)
+    return to_history_rows(not_stored(first_write_per_id(enriched), stored), now)
 
 
 def history_after_append(stored: DataFrame, enriched: DataFrame, now: datetime) -> DataFrame:

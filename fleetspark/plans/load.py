@@ -143,8 +143,7 @@ def _publish(
 
     def appended(table: str, rows: DataFrame) -> None:
         if recheck_keys:
-            stored_ids = store.read(table).select(F.col("tracking_id").alias("_sid"))
-            rows = rows.join(stored_ids, rows["tracking_id"].eqNullSafe(stored_ids["_sid"]), "left_anti")
+            rows = upsert.not_stored(rows, store.read(table))
         store.write_table(table, rows, "append", files_per_partition=spread)
         if after_write:
             after_write(table)
