@@ -58,24 +58,45 @@ def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 class Paragraphs:
-    """The content-defined paragraphs of one text, of at least five words each."""
-
-    def __init__(self, text: str | None):
-        data = np.frombuffer((text or "").encode("utf-8").lower(), np.uint8)
-        edge = np.flatnonzero(np.diff(np.r_[False, IN_WORD[data], False].astype(np.int8)))
-        self.words = words = _span_hashes(BYTE[data], edge[::2], edge[1::2]) if len(edge) else np.zeros(0, U)
-        rank = _mixed(words * FACTORS[0] + np.r_[U(0), words[:-1]]) if len(words) else words
-        padded = np.pad(rank, REACH, constant_values=np.iinfo(U).max)
-        around = np.lib.stride_tricks.sliding_window_view(padded, REACH)
+    """The content-defined paragraphs of some texts, of at least five words each.
+
+    The texts lie in one array, with words of a zero byte between them, so that no text's
+    cuts depend on its neighbours.
+    """
+
+    GAP = b" \0" * REACH + b" "
+
+    def __init__(self, texts: list[str | None]):
+        data = np.frombuffer(self.GAP + self.GAP.join((t or "").replace("\0", " ").encode("utf-8") for t in texts).lower() + self.GAP, np.uint8)
+        edge = np.flatnonzero(np.diff(np.r_[False, IN_WORD[data], False].view(np.int8)))
+        self.words = words = _span_hashes(BYTE[data], edge[::2], edge[1::2])
+        gap = data[edge[::2]] == 0
+        rank = _mixed(words * FACTORS[0] + np.where(np.r_[True, gap[:-1]], U(0), np.r_[U(0), words[:-1]]))
+        rank[gap] = np.iinfo(U).max
+        lowest = rank
+        for step in (1, 2, 4):  # of 2, 4 and at last 8 words from here on
+            lowest = np.minimum(lowest[:-step], lowest[step:])
         n = len(words)
-        cut = (rank < around[:n].min(axis=1)) & (rank < around[REACH + 1 : REACH + 1 + n].min(axis=1)) if n else np.zeros(0, bool)
-        starts = np.unique(np.r_[0, np.flatnonzero(cut)]) if n else np.zeros(0, np.int64)
-        if n and np.diff(starts, append=n).max() > LONGEST:
-            starts = np.concatenate([np.arange(a, b, LONGEST) for a, b in zip(starts, np.r_[starts[1:], n])])
-        ends = np.r_[starts[1:], n] if n else starts
-        long = ends - starts >= SHINGLE
-        self.numbers, self.starts, self.ends = np.flatnonzero(long), starts[long], ends[long]
-        self.ids = _span_hashes(words, self.starts, self.ends).view("i8") if len(self.starts) else np.zeros(0, "i8")
+        inner = np.arange(REACH, n - REACH)
+        cut = np.zeros(n, bool)
+        cut[inner] = (rank[inner] < lowest[inner - REACH]) & (rank[inner] < lowest[inner + 1])
+        turn = np.r_[True, gap[1:] != gap[:-1]]
+        starts = np.flatnonzero(cut | turn)
+        lengths = np.diff(starts, append=n)
+        if lengths.max() > LONGEST:
+            pieces = -(-lengths // LONGEST)
+            inside = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            starts = np.repeat(starts, pieces) + inside * LONGEST
+        ends = np.r_[starts[1:], n]
+        # The n-th text lies after gap n * REACH; gaps don't count as words.
+        text = np.cumsum(gap)[starts] // REACH - 1
+        first = np.searchsorted(text, np.arange(len(texts)))
+        long = (ends - starts >= SHINGLE) & ~gap[starts]
+        begins = np.flatnonzero(turn & ~gap)
+        self.text, self.starts, self.ends = text[long], starts[long], ends[long]
+        self.numbers = np.flatnonzero(long) - first[self.text]
+        self.first_word = self.starts - begins[np.searchsorted(begins, self.starts, side="right") - 1] if len(begins) else self.starts
+        self.ids = _span_hashes(words, self.starts, self.ends).view("i8")
 
     def shingles(self) -> np.ndarray:
         """A hash of the five words from each word on."""
@@ -85,6 +106,8 @@ class Paragraphs:
     def bands(self, bands: int, rows: int) -> np.ndarray:
         """One key per paragraph and band."""
         shingles, out = self.shingles(), []
+        if not len(self.starts):
+            return np.zeros((bands, 0), "i8")
         # Spans to reduce, alternating with what lies between them.
         spans = np.c_[self.starts, self.ends - SHINGLE + 1].ravel()
         spans = spans[:-1] if spans[-1] >= len(shingles) else spans
@@ -96,44 +119,40 @@ class Paragraphs:
         return np.array(out)
 
 
+def _some_at_a_time(batches: Iterator[pd.DataFrame], size: int = 300) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch.iloc[at : at + size]
+
+
 def _band_keys(documents: DataFrame, bands: int, rows: int) -> DataFrame:
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(p.ids, p.bands(bands, rows)) for p in map(Paragraphs, batch["_text"]) if len(p.ids)]
-            if found:
-                # Copies within a batch are sent once.
-                ids, first = np.unique(np.concatenate([i for i, _ in found]), return_index=True)
-                columns = np.concatenate([k for _, k in found], axis=1)[:, first]
-                for column in columns:
-                    yield pd.DataFrame({"key": column, "id": ids})
+            parts = [Paragraphs(some["_text"].tolist()) for some in _some_at_a_time([batch])]
+            # Copies within a batch are sent once.
+            ids, first = np.unique(np.concatenate([p.ids for p in parts]), return_index=True)
+            for column in np.concatenate([p.bands(bands, rows) for p in parts], axis=1)[:, first]:
+                yield pd.DataFrame({"key": column, "id": ids})
 
     return documents.select("_text").mapInPandas(keys, "key long, id long")
 
 
 def _shingle_sets(documents: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: dict[int, np.ndarray] = {}
-            for p in map(Paragraphs, batch["_text"]):
-                if len(p.ids):
-                    shingles = p.shingles().astype(np.uint32).view("i4")
-                    for i, a, b in zip(p.ids.tolist(), p.starts, p.ends):
-                        if i not in found:
-                            found[i] = shingles[a : b - SHINGLE + 1]
-            yield pd.DataFrame({"id": list(found), "shingles": list(found.values())})
+        for some in _some_at_a_time(batches):
+            p = Paragraphs(some["_text"].tolist())
+            shingles = p.shingles().astype(np.uint32).view("i4")
+            ids, first = np.unique(p.ids, return_index=True)
+            yield pd.DataFrame({"id": ids, "shingles": [shingles[a:b] for a, b in zip(p.starts[first], p.ends[first] - SHINGLE + 1)]})
 
     return documents.select("_text").mapInPandas(sets, "id long, shingles array<int>")
 
 
 def _places(documents: DataFrame) -> DataFrame:
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = list(map(Paragraphs, batch["_text"]))
-            join = lambda parts: np.concatenate([*parts, np.zeros(0, np.int64)])
-            yield pd.DataFrame({
-                "doc": np.repeat(batch["_doc"].to_numpy(), [len(p.ids) for p in found]), "number": join(p.numbers for p in found),
-                "first_word": join(p.starts for p in found), "n_words": join(p.ends - p.starts for p in found), "id": join(p.ids for p in found),
-            })
+        for some in _some_at_a_time(batches):
+            p = Paragraphs(some["_text"].tolist())
+            yield pd.DataFrame({"doc": some["_doc"].to_numpy()[p.text], "number": p.numbers, "first_word": p.first_word, "n_words": p.ends - p.starts, "id": p.ids})
 
     return documents.where(F.col("_doc").isNotNull()).mapInPandas(places, "doc long, number int, first_word int, n_words int, id long")
 
