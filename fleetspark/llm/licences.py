@@ -11,7 +11,7 @@ paragraph holds most word pairs of one of the family's notices; otherwise the fa
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ COPIES_PER_NOTICE = 40
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(text), r"[\s\p{Punct}]+"), "")
 
 
 def _pairs(words: Column) -> Column:
@@ -57,9 +57,9 @@ def paragraphs(documents: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    words = rows.withColumn("words", _words(F.col("text")))
-    terms = words.withColumn("terms", F.concat("words", _pairs(F.col("words")))).drop("words")
-    return HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="features").transform(terms)
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows.withColumn("words", _words(F.col("text"))))
+    terms = pairs.withColumn("terms", F.concat("words", "pairs")).drop("words", "pairs")
+    return HashingTF(numFeatures=1 << 13, binary=True, inputCol="terms", outputCol="features").transform(terms)
 
 
 def _notices(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -90,7 +90,7 @@ def train(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
     damaged = F.array_join(F.filter(F.split("text", " "), lambda w, i: (F.col("copy") == 0) | (F.pmod(F.xxhash64(F.col("copy"), i), F.lit(8)) > 0)), " ")
     known = _notices(spark, notices).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES_PER_NOTICE - 1))))
     examples = known.select(damaged.alias("text"), "label").unionByName(ordinary.where("fold > 0").select("text", F.lit(ORDINARY).alias("label")))
-    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40).fit(_with_features(examples).select("features", "label").checkpoint())
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=25).fit(_with_features(examples).select("features", "label").coalesce(4).checkpoint())
     kept_back = model.transform(_with_features(ordinary.where("fold = 0")))
     chance = 1 - vector_to_array("probability")[ORDINARY]
     level = kept_back.agg(F.percentile_approx(chance, 0.999, 10_000)).first()[0]
