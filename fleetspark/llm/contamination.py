@@ -19,15 +19,24 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything in ASCII but digits and lower-case letters parts words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Terms of a benchmark that may be sent to every task: a few megabytes.
+BROADCAST_TERMS = 100_000
+
 
 def words_of(text: Column) -> Column:
     """The words of ``text``, A-Z lower-cased. The first and the last may be empty."""
     return F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN_WORDS)
 
 
-def _word_count(words: Column) -> Column:
-    blank = F.when(F.element_at(words, 1) == "", 1).otherwise(0) + F.when((F.size(words) > 1) & (F.element_at(words, -1) == ""), 1).otherwise(0)
-    return F.size(words) - blank
+def word_count(text: Column) -> Column:
+    """How many words ``words_of`` gives, without making them."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long")
+
+
+def _small_side(terms: DataFrame) -> DataFrame:
+    """``terms``, to be broadcast if there are few enough; otherwise Spark joins by sorting."""
+    terms = terms.checkpoint()
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
 
 
 def benchmark_windows(benchmark: DataFrame, length: int, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
@@ -58,7 +67,7 @@ def contamination(
     texts = documents.select(F.struct(F.col(id_column).alias("id")).alias("_id"), F.xxhash64(text_column).alias("_hash"), F.col(text_column).alias("_text"))
     windows = benchmark_windows(benchmark, window).where(F.col("item").isNotNull()).checkpoint()
     terms = windows.select("window", "n", F.posexplode(F.split("window", " ")).alias("offset", "term")).distinct()
-    vocabulary = terms.select("term").distinct()
+    vocabulary = _small_side(terms.select("term").distinct())
 
     spoken = texts.select("_id", "_hash", words_of(F.col("_text")).alias("_words"))
     postings = spoken.select("_id", "_hash", F.posexplode("_words").alias("position", "term"))
@@ -71,7 +80,7 @@ def contamination(
         .select("window", "n", F.col("rare")[0].alias("first"), F.element_at("rare", F.least(F.lit(2), F.size("rare"))).alias("second"))
         .checkpoint()
     )
-    anchors = chosen.select(F.col("first.term").alias("term")).union(chosen.select("second.term")).distinct()
+    anchors = _small_side(chosen.select(F.col("first.term").alias("term")).union(chosen.select("second.term")).distinct())
     index = postings.join(anchors, "term", "left_semi").distinct().checkpoint()
 
     first = index.join(chosen.select("window", "n", "second", F.col("first.term").alias("term"), F.col("first.offset").alias("offset")), "term")
@@ -82,7 +91,8 @@ def contamination(
     # Only documents with candidates are read again for the comparison word by word.
     verified = (
         texts.join(candidates, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"])
-        .select("_id", "_hash", words_of(F.col("_text")).alias("_words"), "_places")
+        # Behind a generator the words are made once, not for each place.
+        .select("_id", "_hash", "_places", F.explode(F.array(words_of(F.col("_text")))).alias("_words"))
         .select("_id", "_hash", F.filter("_places", lambda p: F.array_join(F.slice("_words", p["start"] + 1, p["n"]), " ") == p["window"]).alias("_places"))
         .where(F.size("_places") > 0).checkpoint()
     )
@@ -94,7 +104,7 @@ def contamination(
     hits = verified.select("_id", "_hash", F.size(hit).alias("_n_hit")).join(items, ["_id", "_hash"])
     n_words, n_hit = F.col("n_words"), F.coalesce("_n_hit", F.lit(0)).cast("long")
     return (
-        spoken.select("_id", "_hash", _word_count(F.col("_words")).cast("long").alias("n_words"))
+        texts.select("_id", "_hash", word_count(F.col("_text")).alias("n_words"))
         .join(hits, ["_id", "_hash"], "left")
         .select(
             F.col("_id.id").alias(id_column), "n_words", n_hit.alias("n_hit"),
