@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -150,6 +151,12 @@ class WordEncoder(dict):
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_path: str) -> WordEncoder:
+    """One per Python worker, so that later tasks find the words of earlier ones."""
+    return WordEncoder(Tokenizer.from_file(tokenizer_path))
+
+
 def write_token_shards(documents: DataFrame, tokenizer_path: str, path: str, end_id: int = 1, shard_tokens: int = SHARD_TOKENS, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode all texts in ascending order of id and write them to ``path``.
 
@@ -159,7 +166,7 @@ def write_token_shards(documents: DataFrame, tokenizer_path: str, path: str, end
     """
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(Tokenizer.from_file(tokenizer_path)), np.array([end_id], "<u2").tobytes()
+        encoder, end = encoder_for(tokenizer_path), np.array([end_id], "<u2").tobytes()
         ids, parts, held, number, place = [], [], 0, 0, TaskContext.get().partitionId()
 
         def shard() -> pd.DataFrame:
