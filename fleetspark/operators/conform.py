@@ -21,7 +21,7 @@ from fleetspark.schemas import (
     STORED_DECIMALS,
 )
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Raw numeric columns that are stored as decimals.
 RAW_DECIMAL_COLUMNS: tuple[str, ...] = (

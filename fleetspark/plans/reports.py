@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def vehicle_route(
 def top_overspeed_vehicles(history: DataFrame, kmh: float = 80.0, k: int = 10) -> DataFrame:
     """Vehicles with most stored events above ``kmh``, with their top speed; first ``k``."""
     return (
-        history.where(F.col("speed") > kmh)
+        history.where(F.col("speed") > Decimal(str(kmh)))
         .groupBy("vehicle_id", "company_id")
         .agg(
             F.count(F.lit(1)).alias("total_overspeed_events"),
@@ -75,11 +77,11 @@ def company_distance_ranking(history: DataFrame) -> DataFrame:
     )
 
 
-def company_active_vehicles_approx(history: DataFrame, rsd: float = 0.02) -> DataFrame:
+def company_active_vehicles_approx(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As :func:`company_distance_ranking`, with a HyperLogLog++ distinct count.
 
     ``approx_count_distinct`` keeps a fixed-size sketch per group, so the aggregate never
-    holds the set of vehicle ids; ``rsd`` 0.02 keeps estimates well inside 5 %.
+    holds the set of vehicle ids; ``rsd`` 0.01 keeps estimates well inside 5 %.
     """
     return (
         history.groupBy("company_id")

@@ -144,3 +144,8 @@ def test_column_types_of_raw_batch(spark):
 
     types = dict(column_types(_batch(spark)).collect())
     assert types["event_time"] == "timestamp_ntz" and types["passenger_count"] == "int"
+
+
+def test_unreadable_load_time_gives_exit_status_1(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert run_entry(spark, [str(tmp_path / "in"), str(tmp_path / "store"), "--load-time", "yesterday"]).exit_status == 1
