@@ -56,16 +56,19 @@ def repeated_runs(documents: DataFrame, min_lines: int = 3, id_column: str = "do
         ranks = _ranked(ranks.withColumnRenamed("rank", "first").join(ahead, "at"))
         length += step
     origins = ranks.groupBy("rank").agg(F.min("at").alias("origin"))
-    later = ranks.join(origins, "rank").where("at > origin").select("at", "origin")
-    # Windows that move along together with their earlier copy belong to one run.
-    along = Window.partitionBy("shift").orderBy("at")
+    name = lambda at, doc, line: lines.select(F.col("at").alias(at), F.col("doc").alias(doc), F.col("line").alias(line))
+    later = ranks.join(origins, "rank").where("at > origin").select("at", "origin").join(name("at", id_column, "first_line"), "at")
+    # Windows that move along together with their earlier copy belong to one run, which never
+    # leaves its document; so a shift that many documents share is spread over them.
+    along = Window.partitionBy("shift", id_column).orderBy("at")
     runs = (
         later.withColumn("shift", F.col("at") - F.col("origin")).withColumn("run", F.col("at") - F.row_number().over(along))
-        .groupBy("shift", "run").agg(F.min("at").alias("at"), (F.max("at") + min_lines - 1).alias("end"), F.min("origin").alias("origin"))
+        .groupBy("shift", id_column, "run").agg(
+            F.min("first_line").alias("first_line"), (F.max("at") + min_lines - 1).alias("end"), F.min("origin").alias("origin")
+        )
     )
-    name = lambda at, doc, line: lines.select(F.col("at").alias(at), F.col("doc").alias(doc), F.col("line").alias(line))
     return (
-        runs.join(name("at", id_column, "first_line"), "at").join(name("end", "_doc", "last_line"), "end").join(name("origin", "copy_of", "copy_line"), "origin")
+        runs.join(name("end", "_doc", "last_line"), "end").join(name("origin", "copy_of", "copy_line"), "origin")
         .select(id_column, "first_line", "last_line", "copy_of", "copy_line")
     )
 
