@@ -9,8 +9,8 @@ the smaller cluster id). A cluster's id is the smallest ``source_row`` of its co
 Plan, chosen so that no step emits all pairs of a dense group:
 
 1. Equal positions collapse into weighted *sites*.
-2. Sites fall into grid *cells* of side ``eps/2`` km (longitude widths sized at the
-   latitude where a degree is widest), so two sites of one cell are always within eps.
+2. Sites fall into grid *cells* of about ``eps/2`` km (see :class:`Grid`), so two sites of
+   one cell are always within eps.
    A cell of total weight >= ``min_points`` therefore holds only core points, with no
    distance computed at all.
 3. Sites of the remaining *sparse* cells (fewer than ``min_points`` points each) are
@@ -30,8 +30,9 @@ Plan, chosen so that no step emits all pairs of a dense group:
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -42,44 +43,54 @@ KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 # sub-kilometre scales, far below any distance that matters.
 BOUND_MARGIN_KM = 1e-3
 SUBCELLS = 8
+# Nearer to a pole than this, a local plane is no measure of distances.
+PLANAR_BELOW_LATITUDE = 80.0
 
 
-def _grid(spark: SparkSession, sites: DataFrame, eps_km: float) -> dict:
-    """Cell sizes in degrees and the neighbour offsets that cover eps (scalars only)."""
-    row = sites.agg(
-        F.min(F.abs("latitude")).alias("lo"), F.max(F.abs("latitude")).alias("hi")
-    ).first()
-    lat_lo = min(float(row.lo or 0.0), 89.0)
-    lat_hi = min(float(row.hi or 0.0), 89.9)
-    side = eps_km / 2.0
-    dlat = side / KM_PER_DEGREE
-    dlon = side / (KM_PER_DEGREE * math.cos(math.radians(lat_lo)))
-    reach_lon = 1.01 * eps_km / (KM_PER_DEGREE * math.cos(math.radians(lat_hi)))
-    return {
-        "dlat": dlat,
-        "dlon": dlon,
-        "di": int(math.ceil(eps_km / KM_PER_DEGREE / dlat)),
-        "dj": int(math.ceil(reach_lon / dlon)),
-    }
+@dataclass(frozen=True)
+class Grid:
+    """Cells of about ``side_km`` on the globe: rows of equal height, each cut into as many
+    cells as its widest parallel holds, counted eastwards from -180 degrees.
 
+    Rows near a pole have few cells, and the last cell of a row borders on its first.
+    """
 
-def _with_cell(df: DataFrame, g: dict, prefix: str = "") -> DataFrame:
-    return df.withColumn(f"{prefix}ci", F.floor(F.col("latitude") / g["dlat"])).withColumn(
-        f"{prefix}cj", F.floor(F.col("longitude") / g["dlon"])
-    )
+    side_km: float
 
+    @property
+    def height(self) -> float:
+        return self.side_km / KM_PER_DEGREE
 
-def _neighbour_cells(df: DataFrame, g: dict) -> DataFrame:
-    """Each row repeated for every cell within reach (``ni``, ``nj``)."""
-    di = F.sequence(F.lit(-g["di"]), F.lit(g["di"]))
-    dj = F.sequence(F.lit(-g["dj"]), F.lit(g["dj"]))
-    return (
-        df.withColumn("_di", F.explode(di))
-        .withColumn("_dj", F.explode(dj))
-        .withColumn("ni", F.col("ci") + F.col("_di"))
-        .withColumn("nj", F.col("cj") + F.col("_dj"))
-        .drop("_di", "_dj")
-    )
+    def cells_in(self, row: Column) -> Column:
+        """Number of cells in a row; none is wider than ``side_km``."""
+        widest = F.least(F.abs(row), F.abs(row + 1)) * self.height
+        around = 360.0 * KM_PER_DEGREE * F.cos(F.radians(F.least(widest, F.lit(90.0))))
+        return F.greatest(F.lit(1), F.ceil(around / self.side_km)).cast("long")
+
+    def located(self, points: DataFrame) -> DataFrame:
+        """Add the cell (``ci``, ``cj``) and ``east``, the longitude from -180 degrees on."""
+        return (
+            points.withColumn("east", F.pmod(F.col("longitude") + 180.0, F.lit(360.0)))
+            .withColumn("ci", F.floor(F.col("latitude") / self.height))
+            .withColumn("cj", F.pmod(F.floor(F.col("east") * self.cells_in(F.col("ci")) / 360.0), self.cells_in(F.col("ci"))))
+        )
+
+    def with_neighbours(self, areas: DataFrame, within_km: float, south: str, north: str, west: str, east: str) -> DataFrame:
+        """Repeat each row for every cell (``ni``, ``nj``) that holds points within reach of
+        the area between the given columns (``west`` and ``east`` count from -180 degrees)."""
+        reach = within_km / KM_PER_DEGREE * 1.0001
+        furthest = F.greatest(F.abs(south), F.abs(north))
+        # How far the circle around a point stretches in longitude; round a pole, everywhere.
+        stretch = F.when(furthest + reach >= 90.0, F.lit(360.0)).otherwise(
+            F.degrees(F.asin(F.least(F.lit(1.0), F.sin(F.radians(F.lit(reach))) / F.cos(F.radians(furthest)))))
+        )
+        rows = F.sequence(F.floor((F.col(south) - reach) / self.height), F.floor((F.col(north) + reach) / self.height))
+        by_row = areas.withColumn("_stretch", stretch).withColumn("ni", F.explode(rows)).withColumn("_cells", self.cells_in(F.col("ni")))
+        first = F.floor((F.col(west) - F.col("_stretch")) * F.col("_cells") / 360.0)
+        last = F.floor((F.col(east) + F.col("_stretch")) * F.col("_cells") / 360.0)
+        # A range that goes all round the row names each of its cells once.
+        last = F.least(last, first + F.col("_cells") - 1)
+        return by_row.withColumn("_nj", F.explode(F.sequence(first, last))).withColumn("nj", F.pmod("_nj", "_cells")).drop("_stretch", "_cells", "_nj")
 
 
 def _planar(lat: F.Column, lon: F.Column, ref_lat: F.Column):
@@ -134,13 +145,12 @@ def _connected_components(
 def dbscan(points: DataFrame, eps_km: float = 0.3, min_points: int = 10) -> DataFrame:
     """Cluster ``points`` (source_row, latitude, longitude); one row per clustered point:
     source_row, latitude, longitude, cluster_id, is_core."""
-    spark = points.sparkSession
     sites = points.groupBy("latitude", "longitude").agg(
         F.count(F.lit(1)).alias("weight"), F.min("source_row").alias("first_row")
     )
-    g = _grid(spark, sites, eps_km)
-    ensure_checkpoint_dir(spark)
-    sites = _with_cell(sites, g).checkpoint()
+    grid = Grid(eps_km / 2.0)
+    ensure_checkpoint_dir(points.sparkSession)
+    sites = grid.located(sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())).checkpoint()
 
     cells = sites.groupBy("ci", "cj").agg(F.sum("weight").alias("cell_weight"))
     dense = cells.where(F.col("cell_weight") >= min_points).select("ci", "cj", F.lit(True).alias("dense"))
@@ -148,11 +158,9 @@ def dbscan(points: DataFrame, eps_km: float = 0.3, min_points: int = 10) -> Data
 
     # Step 3: pairs with a sparse-cell site on the left, any site within eps on the right.
     sparse = sites.where(~F.col("dense"))
-    left = _neighbour_cells(
-        sparse.select(
-            F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"), "ci", "cj"
-        ),
-        g,
+    left = grid.with_neighbours(
+        sparse.select(F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"), "east"),
+        eps_km, "a_lat", "a_lat", "east", "east",
     )
     right = sites.select(
         F.col("ci").alias("ni"), F.col("cj").alias("nj"),
@@ -179,20 +187,24 @@ def dbscan(points: DataFrame, eps_km: float = 0.3, min_points: int = 10) -> Data
     # Step 4: core cells and the links between them.
     node = F.concat_ws(":", F.col("ci").cast("string"), F.col("cj").cast("string"))
     core_cells = cores.groupBy("ci", "cj").agg(F.min("first_row").alias("label")).withColumn("node", node)
-    sub = cores.withColumn("si", F.floor(F.col("latitude") / (g["dlat"] / SUBCELLS))).withColumn(
-        "sj", F.floor(F.col("longitude") / (g["dlon"] / SUBCELLS))
+    sub = cores.withColumn("si", F.floor(F.col("latitude") / (grid.height / SUBCELLS))).withColumn(
+        "sj", F.floor(F.col("east") * grid.cells_in(F.col("ci")) * SUBCELLS / 360.0)
     )
     boxes = sub.groupBy("ci", "cj", "si", "sj").agg(
         F.min("latitude").alias("lat0"), F.max("latitude").alias("lat1"),
-        F.min("longitude").alias("lon0"), F.max("longitude").alias("lon1"),
+        F.min("east").alias("lon0"), F.max("east").alias("lon1"),
     )
-    a = _neighbour_cells(boxes.select(*[F.col(c).alias(c) for c in ("ci", "cj", "si", "sj", "lat0", "lat1", "lon0", "lon1")]), g)
+    a = grid.with_neighbours(boxes, eps_km, "lat0", "lat1", "lon0", "lon1")
     b = boxes.select(
         F.col("ci").alias("ni"), F.col("cj").alias("nj"), F.col("si").alias("bsi"), F.col("sj").alias("bsj"),
         F.col("lat0").alias("blat0"), F.col("lat1").alias("blat1"),
         F.col("lon0").alias("blon0"), F.col("lon1").alias("blon1"),
     )
     pairs = a.join(b, ["ni", "nj"]).where((F.col("ci") != F.col("ni")) | (F.col("cj") != F.col("nj")))
+    # Boxes on both sides of 180 degrees are laid next to each other.
+    turn = 360.0 * F.round((F.col("lon0") - F.col("blon0")) / 360.0)
+    pairs = pairs.withColumn("_turn", turn).withColumn("blon0", F.col("blon0") + F.col("_turn")).withColumn("blon1", F.col("blon1") + F.col("_turn"))
+    flat = F.greatest(F.abs("lat0"), F.abs("lat1")) < PLANAR_BELOW_LATITUDE
     ref = (F.col("lat0") + F.col("blat1")) / 2
     y0, x0 = _planar(F.col("lat0"), F.col("lon0"), ref)
     y1, x1 = _planar(F.col("lat1"), F.col("lon1"), ref)
@@ -204,8 +216,8 @@ def dbscan(points: DataFrame, eps_km: float = 0.3, min_points: int = 10) -> Data
     span_x = F.greatest(bx1 - x0, x1 - bx0)
     bounded = pairs.select(
         "ci", "cj", "ni", "nj", "si", "sj", "bsi", "bsj",
-        F.sqrt(gap_y * gap_y + gap_x * gap_x).alias("lo"),
-        F.sqrt(span_y * span_y + span_x * span_x).alias("hi"),
+        F.when(flat, F.sqrt(gap_y * gap_y + gap_x * gap_x)).otherwise(0.0).alias("lo"),
+        F.when(flat, F.sqrt(span_y * span_y + span_x * span_x)).otherwise(float("inf")).alias("hi"),
     ).where(F.col("lo") <= eps_km + BOUND_MARGIN_KM)
     cell_a = F.concat_ws(":", F.col("ci").cast("string"), F.col("cj").cast("string"))
     cell_b = F.concat_ws(":", F.col("ni").cast("string"), F.col("nj").cast("string"))
@@ -278,19 +290,13 @@ def points_near_clusters(
     """(vehicle_id, cluster_id, distance_km): smallest distance from each position to each
     cluster within ``radius_km``. Positions meet cluster points through a grid join on
     cells of side ``radius_km``, so only nearby pairs are compared."""
-    row = clustered.agg(F.max(F.abs("latitude")).alias("hi")).first()
-    lat_hi = min(float(row.hi or 0.0), 89.9)
-    dlat = radius_km / KM_PER_DEGREE
-    dlon = dlat
-    reach_lon = 1.01 * radius_km / (KM_PER_DEGREE * math.cos(math.radians(lat_hi)))
-    g = {"dlat": dlat, "dlon": dlon, "di": 1, "dj": int(math.ceil(reach_lon / dlon))}
-    pts = _with_cell(clustered.select("latitude", "longitude", "cluster_id").distinct(), g).select(
+    grid = Grid(radius_km)
+    pts = grid.located(clustered.select("latitude", "longitude", "cluster_id").distinct()).select(
         F.col("ci").alias("ni"), F.col("cj").alias("nj"),
         F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"), "cluster_id",
     )
-    vehicles = _neighbour_cells(
-        _with_cell(positions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), g), g
-    )
+    known = positions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    vehicles = grid.with_neighbours(grid.located(known), radius_km, "latitude", "latitude", "east", "east")
     d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("b_lat"), F.col("b_lon"))
     return (
         vehicles.join(pts, ["ni", "nj"])

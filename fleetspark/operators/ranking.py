@@ -11,19 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.session import ensure_checkpoint_dir
+
 
 def rank_within_group(df: DataFrame, group: str, value: str) -> DataFrame:
     """Add ``_rank``: the 0-based position of ``value`` in its ``group`` sorted ascending.
 
     Rows with a null value are dropped. Ties get consecutive ranks in an arbitrary order,
-    which is what order statistics need.
+    which is what order statistics need. The sorted rows are checkpointed: both the counts
+    and the rows must see the same partitions, and range bounds are sampled anew on each read.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     parts = (
         df.where(F.col(value).isNotNull())
         .repartitionByRange(group, value)
         .sortWithinPartitions(group, value)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = parts.groupBy(group, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first_local")

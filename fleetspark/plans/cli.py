@@ -18,6 +18,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetspark.operators.validation import REQUIRED_FIELDS
 from fleetspark.plans.load import LoadOutcome, telemetry_batch_load
 from fleetspark.schemas import BATCH_COLUMNS
 from fleetspark.sources.feed_csv import read_telemetry_csv
@@ -52,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("store", nargs="?", help="root folder of the store")
     p.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     p.add_argument("--load-time", help="load time, ISO format (default: now)")
+    p.add_argument(
+        "--also-required", nargs="+", default=[], choices=BATCH_COLUMNS, metavar="COLUMN",
+        help="further columns whose nulls send a row to the quarantine",
+    )
     return p
 
 
@@ -75,7 +80,9 @@ def run_entry(spark: SparkSession, argv: list[str]) -> EntryResult:
         return EntryResult(1, error="input path does not exist")
     try:
         now = datetime.fromisoformat(args.load_time) if args.load_time else datetime.now()
-        outcome = telemetry_batch_load(spark, _read_input(spark, args.input, args.format), args.store, now)
+        raw = _read_input(spark, args.input, args.format)
+        required = (*REQUIRED_FIELDS, *args.also_required)
+        outcome = telemetry_batch_load(spark, raw, args.store, now, required=required)
     except Exception as exc:
         log.exception("load failed")
         return EntryResult(1, error=f"{type(exc).__name__}: {exc}")

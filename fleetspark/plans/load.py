@@ -29,7 +29,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -196,7 +196,7 @@ def _history_checks():
     return conform.violation_checks(list(STORED_SCHEMAS[HISTORY].fieldNames()[:15]) + ["distance_diff_km"])
 
 
-def prepare_batch(raw: DataFrame, stage_root: str) -> PreparedBatch:
+def prepare_batch(raw: DataFrame, stage_root: str, required: Sequence[str] = validation.REQUIRED_FIELDS) -> PreparedBatch:
     """Validate and enrich ``raw`` once, staging both results under ``stage_root``.
 
     Counts, reason counts, stored-rule checks and touched dates are observed while the two
@@ -205,7 +205,7 @@ def prepare_batch(raw: DataFrame, stage_root: str) -> PreparedBatch:
     raw = raw.select(*BATCH_COLUMNS)
     quarantine_seen = Observation("quarantine")
     quarantine = _stage(
-        validation.quarantine_batch(raw).observe(
+        validation.quarantine_batch(raw, required=required).observe(
             quarantine_seen, *[F.count_if(F.col("error_reason") == r).alias(r) for r in REASONS]
         ),
         f"{stage_root}/quarantine_batch",
@@ -338,9 +338,13 @@ def telemetry_batch_load(
     now: datetime,
     load_id: str | None = None,
     after_write: Callable[[str], None] | None = None,
+    required: Sequence[str] = validation.REQUIRED_FIELDS,
 ) -> LoadOutcome:
     """Load one raw batch into the store at ``store_root`` with load time ``now``.
 
+    Rows with a null in a ``required`` column are quarantined. Columns that the store wants
+    filled (such as ``company_id``) can be added, or else one null in them stops the load.
+
     ``after_write`` is called with a table name after each table is written; it lets
     callers observe progress (or stop the load part-way, to exercise recovery).
     Raises :class:`~fleetspark.operators.conform.StoredRuleViolation` or
@@ -352,7 +356,7 @@ def telemetry_batch_load(
     recover_pending_loads(store)
     load_id = load_id or _new_load_id(now)
     try:
-        batch = prepare_batch(raw, store.load_path(load_id))
+        batch = prepare_batch(raw, store.load_path(load_id), required)
     except Exception:
         remove_own_folder(spark, store.load_path(load_id))
         raise

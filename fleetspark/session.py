@@ -33,10 +33,15 @@ def build_session(master: str | None = None, app_name: str = "fleetspark", **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared checkpoint folder, created locally only when none is configured."""
+    """The cluster-shared checkpoint folder, created locally only when none is configured.
+
+    Raises ``ValueError`` on a cluster without the setting, as its machines share no local folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="fleetspark-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

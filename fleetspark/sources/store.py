@@ -74,6 +74,19 @@ class TelemetryStore:
             writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
 
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Make the stored table equal ``rows``: partition values that they lack are emptied."""
+        partition = STORED_PARTITIONS[table]
+        if partition:
+            gone = self.read(table).select(partition).distinct().join(rows.select(partition).distinct(), partition, "left_anti")
+            # One value per date, never per row.
+            values = [str(r[0]) for r in gone.where(F.col(partition).isNotNull()).collect()]
+        self.write_table(table, rows, "overwrite")
+        if partition:
+            nothing = self.spark.createDataFrame([], STORED_SCHEMAS[table]).drop(partition)
+            for value in values:
+                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}={value}")
+
     def create_tables(self) -> list[str]:
         """Create every stored table that does not exist yet, empty, with its schema."""
         created = []

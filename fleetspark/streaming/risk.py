@@ -3,122 +3,103 @@
 The model is trained on stored history: a class-weighted logistic regression predicting
 whether an event is an incident (harsh braking or a panic button) from speed, fuel and
 battery levels, passengers on board, hour of day and delivery delay. Its probability is
-the event's risk score. The streaming sink scores each micro-batch (rows that break a
-row-level validation rule are skipped) and keeps, per vehicle, the latest scored event by
-(event_time, source_row) with its score: a late event older than the state does not
-replace it.
+the event's risk score. Events are scored as they arrive, with a plain column expression
+of the fitted coefficients. The vehicles and their current events are those of the continuous
+fleet state (see :mod:`fleetspark.streaming.fleet`), so quarantined events never count and a
+late event older than the state does not replace it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.timecols import seconds_between
-from fleetspark.operators.movement import LOW_FUEL_PCT, OVERSPEED_KMH
-from fleetspark.operators.validation import MAX_SPEED_KMH, REQUIRED_FIELDS, _missing, invalid_coordinates
 from fleetspark.streaming.epochs import read_epochs, write_epoch
+from fleetspark.streaming.fleet import FleetStateStream
 
 # Event types counted as incidents when training.
 INCIDENT_TYPES = ("HARSH_BRK", "PANIC")
-FEATURES = ("speed", "fuel_level", "battery_level", "passenger_count", "hour_sin", "hour_cos", "log_delay")
 
 
-def risk_features(events: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class RiskModel:
+    """A fitted logistic regression over the features of ``risk_features``."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def score(self) -> Column:
+        """Predicted incident probability of an event."""
+        features = risk_features()
+        total = F.lit(self.intercept)
+        for name, weight in self.weights.items():
+            total = total + features[name] * weight
+        return 1.0 / (1.0 + F.exp(-total))
+
+
+def risk_features() -> dict[str, Column]:
     """Numeric model inputs; missing readings become 0 (their absence is itself rare)."""
     hour = F.hour("event_time") + F.minute("event_time") / 60.0
     delay = F.greatest(F.lit(0.0), F.coalesce(seconds_between(F.col("event_time"), F.col("received_at")), F.lit(0.0)))
-    return events.select(
-        "*",
-        F.coalesce(F.col("speed").cast("double"), F.lit(0.0)).alias("_speed"),
-        F.coalesce(F.col("fuel_level").cast("double"), F.lit(0.0)).alias("_fuel"),
-        F.coalesce(F.col("battery_level").cast("double"), F.lit(0.0)).alias("_battery"),
-        F.coalesce(F.col("passenger_count").cast("double"), F.lit(0.0)).alias("_passengers"),
-        F.sin(hour * (2 * 3.141592653589793 / 24)).alias("hour_sin"),
-        F.cos(hour * (2 * 3.141592653589793 / 24)).alias("hour_cos"),
-        F.log1p(delay).alias("log_delay"),
-    )
-
-
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(
-        inputCols=["_speed", "_fuel", "_battery", "_passengers", "hour_sin", "hour_cos", "log_delay"],
-        outputCol="raw_features",
-        handleInvalid="keep",
-    )
-
-
-def train_risk_model(history: DataFrame, max_iter: int = 50) -> PipelineModel:
+    readings = ("speed", "fuel_level", "battery_level", "passenger_count")
+    return {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in readings} | {
+        "hour_sin": F.coalesce(F.sin(hour * (2 * math.pi / 24)), F.lit(0.0)),
+        "hour_cos": F.coalesce(F.cos(hour * (2 * math.pi / 24)), F.lit(0.0)),
+        "log_delay": F.log1p(delay),
+    }
+
+
+def train_risk_model(history: DataFrame, max_iter: int = 50) -> RiskModel:
     """Fit the incident model on stored history (positives weighted up to balance)."""
-    labelled = risk_features(history).withColumn(
-        "label", F.upper(F.col("event_type")).isin(*INCIDENT_TYPES).cast("double")
-    )
+    features = risk_features()
+    incident = F.coalesce(F.upper(F.col("event_type")).isin(*INCIDENT_TYPES), F.lit(False)).cast("double")
+    labelled = history.select(*[column.alias(name) for name, column in features.items()], incident.alias("label"))
     counts = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     pos = float(counts.pos or 0.0)
     ratio = (counts.n - pos) / pos if pos else 1.0
     weighted = labelled.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(ratio)).otherwise(F.lit(1.0)))
-    return Pipeline(
+    _, scaler, regression = Pipeline(
         stages=[
-            _assembler(),
+            VectorAssembler(inputCols=list(features), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter),
         ]
-    ).fit(weighted)
-
-
-def score_events(model: PipelineModel, events: DataFrame) -> DataFrame:
-    """Events with ``risk_score`` = predicted incident probability."""
-    scored = model.transform(risk_features(events))
-    return scored.withColumn("risk_score", vector_to_array("probability")[1]).drop(
-        "_speed", "_fuel", "_battery", "_passengers", "hour_sin", "hour_cos", "log_delay",
-        "raw_features", "features", "rawPrediction", "probability", "prediction",
-    )
-
-
-STATE_COLUMNS = (
-    "vehicle_id", "tracking_id", "event_time", "source_row", "latitude", "longitude", "speed",
-    "fuel_level", "risk_score",
-)
+    ).fit(weighted).stages
+    # The weights of the scaled features, stated for the features as they are.
+    weights = [float(c / s) if s else 0.0 for c, s in zip(regression.coefficients, scaler.std)]
+    shift = sum(w * float(m) for w, m in zip(weights, scaler.mean))
+    return RiskModel(float(regression.intercept) - shift, dict(zip(features, weights)))
 
 
 class RiskStateStream:
-    """foreachBatch processor keeping the latest risk-scored event per vehicle under ``root``."""
+    """foreachBatch processor keeping fleet state and the risk scores of events under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, model: PipelineModel):
+    EVENT = ("vehicle_id", "tracking_id", "event_time")
+
+    def __init__(self, spark: SparkSession, root: str, model: RiskModel):
         self.spark = spark
-        self.states = f"{root.rstrip('/')}/state"
+        self.fleet = FleetStateStream(spark, f"{root.rstrip('/')}/fleet")
+        self.scores = f"{root.rstrip('/')}/scores"
         self.model = model
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        bad = invalid_coordinates()
-        usable = batch.where(
-            ~_missing(REQUIRED_FIELDS)
-            & ~bad
-            & ~F.coalesce(F.col("speed") > MAX_SPEED_KMH, F.lit(False))
-            & ~F.coalesce(F.col("event_time") > F.col("received_at"), F.lit(False))
-        )
-        scored = score_events(self.model, usable).select(*STATE_COLUMNS)
-        previous = read_epochs(self.spark, self.states, before=epoch)
-        if previous is not None:
-            last = previous.agg(F.max("epoch")).first()[0]
-            scored = scored.unionByName(previous.where(F.col("epoch") == last).select(*STATE_COLUMNS))
-        payload = [c for c in STATE_COLUMNS if c != "vehicle_id"]
-        latest = scored.groupBy("vehicle_id").agg(
-            F.max_by(F.struct(*payload), F.struct("event_time", "source_row")).alias("_s")
-        ).select("vehicle_id", *[F.col(f"_s.{c}").alias(c) for c in payload])
-        write_epoch(latest, self.states, epoch)
+        self.fleet(batch, epoch)
+        write_epoch(batch.select(*self.EVENT, "source_row", self.model.score().alias("risk_score")), self.scores, epoch)
 
     def current(self) -> DataFrame:
-        states = read_epochs(self.spark, self.states)
-        if states is None:
-            raise ValueError("no micro-batch has been processed yet")
-        last = states.agg(F.max("epoch")).first()[0]
-        return states.where(F.col("epoch") == last).drop("epoch").select(
-            *STATE_COLUMNS,
-            F.coalesce(F.col("fuel_level") < LOW_FUEL_PCT, F.lit(False)).alias("has_low_fuel_alarm"),
-            F.coalesce(F.col("speed") > OVERSPEED_KMH, F.lit(False)).alias("has_overspeed_alarm"),
+        """The fleet state with the ``risk_score`` of each vehicle's current event."""
+        state = self.fleet.current()
+        scores = read_epochs(self.spark, self.scores).groupBy(*[F.col(c).alias(f"_{c}") for c in self.EVENT]).agg(
+            F.max_by("risk_score", "source_row").alias("risk_score")
+        )
+        same = (F.col("vehicle_id") == F.col("_vehicle_id")) & (F.col("event_time") == F.col("_event_time"))
+        return state.join(scores, same & F.col("tracking_id").eqNullSafe(F.col("_tracking_id")), "left").drop(
+            *[f"_{c}" for c in self.EVENT]
         )

@@ -149,3 +149,14 @@ def test_column_types_of_raw_batch(spark):
 def test_unreadable_load_time_gives_exit_status_1(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert run_entry(spark, [str(tmp_path / "in"), str(tmp_path / "store"), "--load-time", "yesterday"]).exit_status == 1
+
+
+def test_further_required_columns_send_rows_to_the_quarantine(spark, store):
+    raw = _batch(spark).withColumn("company_id", F.when(F.col("source_row") > 0, F.col("company_id")))
+    with pytest.raises(StoredRuleViolation):
+        telemetry_batch_load(spark, raw, store.root, NOW)
+    path = f"{store.root}-input"
+    raw.write.parquet(path)
+    assert run_entry(spark, [path, store.root, "--also-required", "company_id"]).exit_status == 0
+    rejected = store.read(QUARANTINE).where("error_reason = 'Missing required fields'")
+    assert _uuid("t01") in {r.tracking_id for r in rejected.collect()}

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetspark.operators.clustering import dbscan
+from fleetspark.operators.clustering import Grid, dbscan, points_near_clusters
 from fleetspark.operators.ranking import exact_medians, nearest_rank_quantiles
 from fleetspark.operators.sequence import with_previous
 from fleetspark.testing import collect, diff_rows
@@ -122,3 +122,47 @@ def test_dbscan_equals_brute_force(spark):
     got = collect(dbscan(df, eps_km=0.3, min_points=10))
     x, y = diff_rows(got, _brute_dbscan(points, 0.3, 10))
     assert not x and not y, (x[:3], y[:3])
+
+
+def test_dbscan_across_the_date_line_and_at_the_pole(spark):
+    rng = random.Random(5)
+    # Made-up positions: around 180 degrees, around the pole, and one outlier near it.
+    points = [(i, 10 + rng.gauss(0, 0.001), rng.choice([-180, 180]) * 1.0) for i in range(20)]
+    points += [(i, 10 + rng.gauss(0, 0.001), (180 + rng.gauss(0, 0.002) + 180) % 360 - 180) for i in range(20, 80)]
+    points += [(i, 90 - abs(rng.gauss(0, 0.002)), rng.uniform(-180, 180)) for i in range(80, 130)]
+    points += [(130, 90.0, 0.0), (131, 89.9, 3.0), (132, 5.0, -73.0)]
+    df = spark.createDataFrame(points, "source_row long, latitude double, longitude double")
+    x, y = diff_rows(collect(dbscan(df, eps_km=0.3, min_points=10)), _brute_dbscan(points, 0.3, 10))
+    assert not x and not y, (x[:3], y[:3])
+
+
+def test_points_near_clusters_across_the_date_line_and_at_the_pole(spark):
+    clustered = spark.createDataFrame([(10.0, 180.0, 1), (90.0, 0.0, 2), (10.0, 170.0, 3)], "latitude double, longitude double, cluster_id long")
+    # Made-up positions.
+    at = [("A", 10.0, -179.995), ("B", 89.995, 120.0), ("C", 10.0, 170.02), ("D", None, 1.0)]
+    positions = spark.createDataFrame(at, "vehicle_id string, latitude double, longitude double")
+    got = {(r.vehicle_id, r.cluster_id) for r in points_near_clusters(positions, clustered, 1.0).collect()}
+    assert got == {("A", 1), ("B", 2)}
+
+
+def test_one_outlier_does_not_widen_the_search_of_others(spark):
+    points = spark.createDataFrame([(5.0, -73.0), (89.9, 0.0)], "latitude double, longitude double")
+    grid = Grid(0.15)
+    cells = grid.with_neighbours(grid.located(points), 0.3, "latitude", "latitude", "east", "east")
+    assert cells.where("latitude = 5.0").count() <= 36
+
+
+def test_quantiles_do_not_depend_on_exchange_reuse(spark):
+    rng = random.Random(2)
+    values = [rng.random() for _ in range(5000)]
+    df = spark.createDataFrame([("a", v) for v in values], "g string, v double").repartition(16)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.exchange.reuse", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.exchange.reuse", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        got = nearest_rank_quantiles(df, "g", "v", {"q1": 0.25, "q2": 0.5}).first()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    ordered = sorted(values)
+    assert (got.q1, got.q2) == (ordered[round(4999 * 0.25)], ordered[2500])

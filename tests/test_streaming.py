@@ -7,13 +7,17 @@ import os
 from pyspark.sql import functions as F
 
 from fleetspark.operators import movement, profile, validation
+from fleetspark.plans.load import telemetry_batch_load
+from fleetspark.schemas import DAILY_METRICS
+from fleetspark.sources.store import TelemetryStore
 from fleetspark.streaming import runners
 from fleetspark.streaming.fleet import FleetStateStream
 from fleetspark.streaming.quarantine import QuarantineState
+from fleetspark.streaming.risk import RiskStateStream, train_risk_model
 from fleetspark.streaming.sources import raw_event_stream, run_to_end
 from fleetspark.streaming.zones import start_late_zone_counts
 from fleetspark.testing import collect, diff_rows
-from tests.test_load import _batch
+from tests.test_load import NOW, _batch
 
 BASE_TIME = 1_700_000_000
 
@@ -90,3 +94,25 @@ def test_late_zone_counts_match_batch(spark, tmp_path):
     out = str(tmp_path / "zones")
     run_to_end(start_late_zone_counts(raw_event_stream(spark, source, 1), out, str(tmp_path / "ckpt")))
     _same(spark.read.parquet(out), profile.weak_coverage_zones(raw))
+
+
+def test_risk_scores_cover_the_vehicles_of_the_fleet_state(spark, tmp_path):
+    raw = _batch(spark)
+    source = str(tmp_path / "in")
+    _land_in_slices(raw, source, [(0, 6), (6, 12)])
+    model = train_risk_model(raw.withColumn("event_type", F.when(F.col("speed") > 50, "PANIC").otherwise("GPS")))
+    job = RiskStateStream(spark, str(tmp_path / "state"), model)
+    run_to_end(runners.start_raw_event_job(spark, source, job, str(tmp_path / "ckpt")))
+    _same(job.current().drop("risk_score"), movement.fleet_state_batch(validation.accepted_events(raw)))
+    assert job.current().where("risk_score BETWEEN 0 AND 1").count() == job.current().count()
+
+
+def test_replaced_table_loses_dates_that_are_gone(spark, tmp_path):
+    store = TelemetryStore(spark, str(tmp_path / "store"))
+    telemetry_batch_load(spark, _batch(spark), store.root, NOW)
+    kept = str(tmp_path / "kept")
+    days = store.read(DAILY_METRICS)
+    last = days.agg(F.max("operational_date")).first()[0]
+    days.where(F.col("operational_date") < last).write.parquet(kept)
+    store.replace_table(DAILY_METRICS, spark.read.parquet(kept))
+    _same(store.read(DAILY_METRICS), spark.read.parquet(kept))
