@@ -17,6 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,7 +106,7 @@ class WordEncoder(dict):
     many at a time; everything else goes to the tokenizer as written.
     """
 
-    LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)").fullmatch
+    LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!#$%&*]*)").fullmatch
 
     def __init__(self, tokenizer: Tokenizer, remembered: int = 800_000):
         super().__init__()
@@ -140,15 +142,23 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 16-bit numbers."""
-        out = []
-        for at in range(0, len(texts), 500):
-            cut = [t.replace("\n", " ").split(" ") for t in texts[at : at + 500]]
-            if len(self) > self.remembered:
-                self.clear()
-                self[""] = b""
-            self.learn(set().union(*cut) - self.keys())
-            out += [b"".join(map(self.__getitem__, words)) for words in cut]
-        return out
+        if len(self) > self.remembered:
+            self.clear()
+            self[""] = b""
+        # Each different word is looked up once; its ids are then copied to all its places.
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        places = words.flatten().dictionary_encode()
+        different = places.dictionary.to_pylist()
+        self.learn({w for w in different if w not in self})
+        parts = [self[w] for w in different]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 2
+        which = places.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.r_[0, np.cumsum(lengths)]
+        from_ = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths)
+        ids = np.frombuffer(b"".join(parts), "<u2")[from_ + np.arange(ends[-1])]
+        bounds = ends[words.offsets.to_numpy()]
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -175,8 +185,8 @@ def write_token_shards(documents: DataFrame, tokenizer_path: str, path: str, end
 
         for batch in batches:
             texts = [t or "" for t in batch["_text"]]
-            for at in range(0, len(texts), 500):
-                for doc_id, part in zip(batch["_id"][at : at + 500], encoder.encode(texts[at : at + 500])):
+            for at in range(0, len(texts), 2000):
+                for doc_id, part in zip(batch["_id"][at : at + 2000], encoder.encode(texts[at : at + 2000])):
                     ids.append(doc_id)
                     parts.append(part + end)
                     held += len(part) // 2 + 1
