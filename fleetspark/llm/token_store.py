@@ -10,8 +10,8 @@ shared store.
 
 from __future__ import annotations
 
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,13 +23,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 PLANES = 16
 BLOCK = 512
 #: Stands for a null id in a shard; nulls sort first, as it does.
 NO_ID = -(1 << 63)
 SHARD_TOKENS = 1 << 20
+TEXTS_AT_ONCE = 2000
 SHARD_SCHEMA = "slice int, number int, n_tokens long, doc_ids array<long>, lengths array<long>, zeros array<long>, planes array<binary>, ones array<binary>"
+SHARD_COLUMNS = pa.schema([
+    ("slice", pa.int32()), ("number", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+    ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())), ("ones", pa.list_(pa.binary())),
+])
 
 
 class WaveletMatrix:
@@ -99,64 +105,47 @@ class WaveletMatrix:
 
 
 class WordEncoder(dict):
-    """Encodes texts as the tokenizer does, remembering each word's ids.
+    """Encodes texts as the tokenizer does, remembering the ids of each piece.
 
     The tokenizer never joins text across a space or a line break, so texts are cut there.
-    Words of plain Latin letters, which it lower-cases and takes as one piece, are encoded
-    many at a time; everything else goes to the tokenizer as written.
+    A word of plain Latin letters, which it lower-cases and takes as one piece, goes straight
+    to its merge model, and so do marks behind it; every other word goes to the tokenizer.
     """
 
-    LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!#$%&*]*)").fullmatch
+    LATIN = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,!#$%&*]*)$"
 
-    def __init__(self, tokenizer: Tokenizer, remembered: int = 800_000):
+    def __init__(self, tokenizer: Tokenizer, remembered: int = 400_000):
         super().__init__()
-        self.tokenizer, self.remembered = tokenizer, remembered
-        self[""] = b""
-        self.last = np.zeros(1 << PLANES, bool)
-        for piece, number in tokenizer.get_vocab().items():
-            self.last[number] = piece.endswith("</w>")
+        self.tokenizer, self.model, self.remembered = tokenizer, tokenizer.model, remembered
+        # The model knows letters outside ASCII by their bytes, each written as a character.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+
+    def __missing__(self, piece: str) -> bytes:
+        spelt = piece if piece.isascii() else piece.translate(self.spelling)
+        self[piece] = ids = array("H", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+        return ids
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        cores, rest = {}, []
-        for word in words:
-            if m := self.LATIN(word):
-                cores[word] = m[1].lower(), m[2]
-            else:
-                self[word] = self.plain(word)
-        new = sorted({c for c, _ in cores.values()} - self.keys())
-        for at in range(0, len(new), 200):
-            some = new[at : at + 200]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u2")
-            ends = np.flatnonzero(self.last[ids]) + 1
-            if len(ends) == len(some):
-                self.update((w, p.tobytes()) for w, p in zip(some, np.split(ids, ends[:-1])))
-            else:
-                self.update((w, self.plain(w)) for w in some)
-        for word, (core, marks) in cores.items():
-            if marks and marks not in self:
-                self[marks] = self.plain(marks)
-            self[word] = self[core] + self[marks]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 16-bit numbers."""
+        return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as 16-bit numbers; a null text has none."""
         if len(self) > self.remembered:
             self.clear()
-            self[""] = b""
         # Each different word is looked up once; its ids are then copied to all its places.
-        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " "), " ")
         places = words.flatten().dictionary_encode()
-        different = places.dictionary.to_pylist()
-        self.learn({w for w in different if w not in self})
-        parts = [self[w] for w in different]
+        letters, marks = pc.extract_regex(places.dictionary, self.LATIN).flatten()
+        # By way of numpy, which makes strings faster than pyarrow's to_pylist.
+        pieces = [column.to_numpy(zero_copy_only=False) for column in (places.dictionary, pc.utf8_lower(letters), marks)]
+        parts = [self.plain(word) if core is None else self[core] + self[after] if after else self[core] for word, core, after in zip(*pieces)]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 2
         which = places.indices.to_numpy()
         lengths = sizes[which]
         ends = np.r_[0, np.cumsum(lengths)]
         from_ = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths)
-        ids = np.frombuffer(b"".join(parts), "<u2")[from_ + np.arange(ends[-1])]
+        ids = np.frombuffer(b"".join(parts), np.uint16)[from_ + np.arange(ends[-1])]
         bounds = ends[words.offsets.to_numpy()]
         return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
@@ -175,18 +164,19 @@ def write_token_shards(documents: DataFrame, tokenizer_path: str, path: str, end
     in the order of their texts. ``tokenizer_path`` must be readable on every executor.
     """
 
-    def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = encoder_for(tokenizer_path), np.array([end_id], "<u2").tobytes()
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = encoder_for(tokenizer_path), array("H", [end_id]).tobytes()
         ids, parts, held, number, place = [], [], 0, 0, TaskContext.get().partitionId()
 
-        def shard() -> pd.DataFrame:
-            m = WaveletMatrix.of(np.frombuffer(b"".join(parts), "<u2"))
-            return pd.DataFrame({"slice": [place], "number": [number], "n_tokens": [m.n], "doc_ids": [ids], "lengths": [[len(p) // 2 for p in parts]], "zeros": [m.zeros], "planes": [[p.tobytes() for p in m.planes]], "ones": [[o.tobytes() for o in m.ones]]})
+        def shard() -> pa.RecordBatch:
+            m = WaveletMatrix.of(np.frombuffer(b"".join(parts), np.uint16))
+            row = {"slice": place, "number": number, "n_tokens": m.n, "doc_ids": ids, "lengths": [len(p) // 2 for p in parts], "zeros": m.zeros, "planes": [p.tobytes() for p in m.planes], "ones": [o.tobytes() for o in m.ones]}
+            return pa.RecordBatch.from_pylist([row], SHARD_COLUMNS)
 
         for batch in batches:
-            texts = [t or "" for t in batch["_text"]]
-            for at in range(0, len(texts), 2000):
-                for doc_id, part in zip(batch["_id"][at : at + 2000], encoder.encode(texts[at : at + 2000])):
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                for doc_id, part in zip(some["_id"].to_pylist(), encoder.encode(some["_text"])):
                     ids.append(doc_id)
                     parts.append(part + end)
                     held += len(part) // 2 + 1
@@ -195,10 +185,12 @@ def write_token_shards(documents: DataFrame, tokenizer_path: str, path: str, end
                         ids, parts, held, number = [], [], 0, number + 1
         if ids:
             yield shard()
+        # The worker lives on; what Arrow keeps for reuse goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("_id"), F.col(text_column).alias("_text"))
     (
-        rows.repartitionByRange("_id").sortWithinPartitions("_id", "_text").mapInPandas(shards, SHARD_SCHEMA)
+        rows.repartitionByRange("_id").sortWithinPartitions("_id", "_text").mapInArrow(shards, SHARD_SCHEMA)
         .write.option("compression", "zstd").option("maxRecordsPerFile", 1).parquet(path)
     )
 
