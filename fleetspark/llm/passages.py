@@ -187,7 +187,10 @@ def repeated_passages(
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Passages that occur in several documents: id, ``first_word``, ``n_words``,
-    ``keep_id`` (the smallest id with it) and ``removed`` (whether this copy goes).
+    ``keep_id`` (the smallest id with a part of it) and ``removed`` (whether this copy goes).
+
+    Each paragraph stays in the first document that has it, so a passage ends where text
+    that stays meets text that goes.
 
     ``min_words`` counts whole paragraphs: up to two thirds of a short passage lie in
     paragraphs that it shares with the text around it. Documents without such a passage have
@@ -200,12 +203,13 @@ def repeated_passages(
         "doc", "number", "first_word", "n_words", F.coalesce("component", "id").alias("class")
     ).checkpoint()
     shared = places.groupBy("class").agg(F.min("doc").alias("keep"), F.max("doc").alias("_last")).where(F.col("keep") < F.col("_last")).drop("_last")
-    in_text = Window.partitionBy("doc").orderBy("number")
+    alike = Window.partitionBy("doc", "removed").orderBy("number")
     return (
-        places.join(shared, "class").withColumn("run", F.col("number") - F.dense_rank().over(in_text))
-        .groupBy("doc", "run").agg(
+        places.join(shared, "class").withColumn("removed", F.col("keep") < F.col("doc"))
+        .withColumn("run", F.col("number") - F.dense_rank().over(alike))
+        .groupBy("doc", "removed", "run").agg(
             F.min("first_word").alias("first_word"), (F.max(F.col("first_word") + F.col("n_words")) - F.min("first_word")).alias("n_words"), F.min("keep").alias("keep_id")
         )
         .where(F.col("n_words") >= min_words)
-        .select(F.col("doc").alias(id_column), "first_word", "n_words", "keep_id", (F.col("keep_id") < F.col("doc")).alias("removed"))
+        .select(F.col("doc").alias(id_column), "first_word", "n_words", "keep_id", "removed")
     )

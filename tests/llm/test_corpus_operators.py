@@ -143,6 +143,17 @@ def test_passages_inside_other_texts(spark):
     assert min(x["keep_id"] for x in found) == 60
 
 
+def test_every_passage_keeps_one_copy(spark):
+    r = random.Random(8)
+    a, b, c, x, y = (" ".join("".join(r.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(5))
+    rows = {1: f"{a} {b} {c}", 5: f"{a} {x} {c}", 9: f"{a} {x} {c} {y}", 12: f"{y} {x} {b}"}
+    left = {i: t.split() for i, t in rows.items()}
+    for p in passages.repeated_passages(documents(spark, list(rows.values()), list(rows))).where("removed").collect():
+        left[p["doc_id"]][p["first_word"] : p["first_word"] + p["n_words"]] = [""] * p["n_words"]
+    assert {w for t in left.values() for w in t if w} == {w for t in rows.values() for w in t.split()}
+    assert sum(w != "" for t in left.values() for w in t) < 0.7 * sum(len(t.split()) for t in rows.values())
+
+
 def test_contamination(spark):
     r = random.Random(6)
     items = [" ".join(r.choices(WORDS, k=n)) for n in (30, 13, 5, 20)] + [None, "", "..."]
