@@ -5,70 +5,92 @@ doubling sorts the suffixes by their first 1, 2, 4 ... lines: the rank for a dou
 comes from the ranks of both halves. A window that repeats has halves that repeat, so all
 unique suffixes drop out after each round. A rank is the start of its interval in the suffix
 array: the suffixes whose common prefix is at least as long as the window. Sorting ends at the
-shortest run that counts, and neighbouring windows then join to maximal runs.
+number of lines that always counts; shorter windows count if they are long enough in characters.
+Neighbouring windows then join to maximal runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.ordered import in_order, running_total
 from fleetspark.session import ensure_checkpoint_dir
 
 
-def line_sequence(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def line_sequence(documents: DataFrame, min_lines: int, min_chars: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``at`` (place in the sequence of all lines), ``doc``, ``line`` (from 0, blank lines
-    included) and ``id`` (hash of the trimmed line) of every line that is not blank."""
+    included), ``id`` (hash of the trimmed line) and ``counts_from`` (how many lines from here
+    on have ``min_chars`` characters, ``min_lines`` at most) of every line that is not blank."""
     lines = F.split(F.coalesce(F.col(text_column), F.lit("")), "\n")
-    hashes = F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.when(F.trim(x) != "", F.xxhash64(F.trim(x))).alias("id")))
+    hashes = F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.when(F.trim(x) != "", F.xxhash64(F.trim(x))).alias("id"), F.length(F.trim(x)).alias("chars")))
+
+    def counts_from(i: Column) -> Column:
+        least, chars = F.lit(min_lines), [F.coalesce(F.get("lines", i + k)["chars"], F.lit(0)) for k in range(min_lines - 1)]
+        for n in range(min_lines - 1, 0, -1):
+            least = F.when(sum(chars[:n], F.lit(0)) >= min_chars, n).otherwise(least)
+        return least
+
     texts = documents.select(F.col(id_column).alias("doc"), F.filter(hashes, lambda x: x["id"].isNotNull()).alias("lines"))
+    texts = texts.select("doc", F.transform("lines", lambda x, i: F.struct(x["line"].alias("line"), x["id"].alias("id"), counts_from(i).alias("counts_from"))).alias("lines"))
     placed = in_order(texts.withColumn("n", F.size("lines").cast("long") + 1), "doc", F.xxhash64("lines"))
     starts = running_total(placed.select("_place", "n"), "n", "start").select("_place", "start")
     return placed.join(starts, "_place").select("doc", "start", F.posexplode("lines").alias("i", "l")).select(
-        (F.col("start") + F.col("i")).alias("at"), "doc", F.col("l.line").alias("line"), F.col("l.id").alias("id")
+        (F.col("start") + F.col("i")).alias("at"), "doc", "l.line", "l.id", "l.counts_from"
     )
 
 
 def _ranked(suffixes: DataFrame) -> DataFrame:
-    """``at``, ``rank`` of the suffixes whose (``first``, ``second``) occurs more than once."""
+    """``at``, ``rank``, ``counts_from`` of the suffixes whose (``first``, ``second``) occurs more than once."""
     pairs = suffixes.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ranks = running_total(in_order(pairs, "first", "second"), "n", "rank").select("first", "second", "rank")
-    return suffixes.join(ranks, ["first", "second"]).select("at", "rank").checkpoint()
+    return suffixes.join(ranks, ["first", "second"]).select("at", "rank", "counts_from").checkpoint()
+
+
+def _later_copies(ranks: DataFrame, length: int) -> DataFrame:
+    """``at``, ``origin`` (of the first copy) and ``length`` of the windows that count and occurred before."""
+    counting = ranks.where(F.col("counts_from") <= length)
+    origins = counting.groupBy("rank").agg(F.min("at").alias("origin"))
+    return counting.join(origins, "rank").where("at > origin").select("at", "origin", F.lit(length).alias("length"))
 
 
-def repeated_runs(documents: DataFrame, min_lines: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Maximal runs of at least ``min_lines`` lines that occurred before, in order of
-    document id: id, ``first_line``, ``last_line`` and the earlier copy's ``copy_of`` and
-    ``copy_line``. The first copy is never listed.
+def repeated_runs(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 100, id_column: str = "doc_id", text_column: str = "text",
+) -> DataFrame:
+    """Maximal runs of at least ``min_lines`` lines or ``min_chars`` characters that occurred
+    before, in order of document id: id, ``first_line``, ``last_line`` and the earlier copy's
+    ``copy_of`` and ``copy_line``. The first copy is never listed.
 
     Lines are compared without outer blanks, and blank lines between them don't count. Null
     and empty texts have no runs. Of rows that share an id, the later ones repeat the first.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    lines = line_sequence(documents, id_column, text_column).checkpoint()
-    ranks = _ranked(lines.select("at", F.col("id").alias("first"), F.lit(0).alias("second")))
-    length = 1
-    while length < min_lines:
+    lines = line_sequence(documents, min_lines, min_chars, id_column, text_column).checkpoint()
+    half, halves = 1, _ranked(lines.select("at", F.col("id").alias("first"), F.lit(0).alias("second"), "counts_from"))
+    windows = _later_copies(halves, 1)
+    for length in range(2, min_lines + 1):
         # The second half overlaps the first where the full double length would be too much.
-        step = min(length, min_lines - length)
-        ahead = ranks.select((F.col("at") - step).alias("at"), F.col("rank").alias("second"))
-        ranks = _ranked(ranks.withColumnRenamed("rank", "first").join(ahead, "at"))
-        length += step
-    origins = ranks.groupBy("rank").agg(F.min("at").alias("origin"))
+        ahead = halves.select((F.col("at") - (length - half)).alias("at"), F.col("rank").alias("second"))
+        ranks = _ranked(halves.withColumnRenamed("rank", "first").join(ahead, "at"))
+        windows = windows.unionByName(_later_copies(ranks, length))
+        if length == 2 * half:
+            half, halves = length, ranks
     name = lambda at, doc, line: lines.select(F.col("at").alias(at), F.col("doc").alias(doc), F.col("line").alias(line))
-    later = ranks.join(origins, "rank").where("at > origin").select("at", "origin").join(name("at", id_column, "first_line"), "at")
     # Windows that move along together with their earlier copy belong to one run, which never
     # leaves its document; so a shift that many documents share is spread over them.
-    along = Window.partitionBy("shift", id_column).orderBy("at")
+    along = Window.partitionBy("length", "shift", id_column).orderBy("at")
     runs = (
-        later.withColumn("shift", F.col("at") - F.col("origin")).withColumn("run", F.col("at") - F.row_number().over(along))
-        .groupBy("shift", id_column, "run").agg(
-            F.min("first_line").alias("first_line"), (F.max("at") + min_lines - 1).alias("end"), F.min("origin").alias("origin")
+        windows.join(name("at", id_column, "first_line"), "at")
+        .withColumn("shift", F.col("at") - F.col("origin")).withColumn("run", F.col("at") - F.row_number().over(along))
+        .groupBy("length", "shift", id_column, "run").agg(
+            F.min("first_line").alias("first_line"), F.min("at").alias("at"), (F.max("at") + F.col("length") - 1).alias("end"), F.min("origin").alias("origin")
         )
     )
+    # Shorter windows find parts of longer runs again.
+    before = Window.partitionBy(id_column).orderBy("at", F.desc("end"), "origin").rowsBetween(Window.unboundedPreceding, -1)
+    maximal = runs.withColumn("_reached", F.max("end").over(before)).where("_reached IS NULL OR _reached < end")
     return (
-        runs.join(name("end", "_doc", "last_line"), "end").join(name("origin", "copy_of", "copy_line"), "origin")
+        maximal.join(name("end", "_doc", "last_line"), "end").join(name("origin", "copy_of", "copy_line"), "origin")
         .select(id_column, "first_line", "last_line", "copy_of", "copy_line")
     )
 

@@ -76,7 +76,7 @@ def stored_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of three or more lines that an earlier document already has."""
+    """Runs of three or more lines, or of fewer long ones, that an earlier document already has."""
     return line_runs.repeated_runs(read_table(spark, folder, "documents"))
 
 

@@ -120,9 +120,9 @@ def test_line_runs(spark, odd_rows):
     seen, covered = set(), set()
     for i, t in enumerate(odd_rows):
         lines = [(k, x.strip(" ")) for k, x in enumerate((t or "").split("\n")) if x.strip(" ")]
-        for part in zip(lines, lines[1:], lines[2:]):
+        for n, part in ((n, lines[s : s + n]) for s in range(len(lines)) for n in (1, 2, 3) if s + n <= len(lines)):
             window = tuple(x for _, x in part)
-            covered |= {(i, k) for k, _ in part} if window in seen else set()
+            covered |= {(i, k) for k, _ in part} if window in seen and (n == 3 or sum(map(len, window)) >= 100) else set()
             seen.add(window)
     docs = documents(spark, odd_rows)
     runs = line_runs.repeated_runs(docs)
@@ -131,6 +131,13 @@ def test_line_runs(spark, odd_rows):
     assert all(left[i] == (None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in covered)) for i, t in enumerate(odd_rows))
 
 
+def test_long_runs_of_few_lines(spark):
+    a, b, c = "a long line " * 10, "half a long line " * 4, "the other half of it " * 3
+    rows = [f"x\n{a}\ny", f"{b}\nz", f"{b}\n{c}\nu", f"v\n{a}", f"{b}\n\n{c}", "x\ny", b]
+    found = line_runs.repeated_runs(documents(spark, rows), min_lines=5).collect()
+    assert sorted(map(tuple, found)) == [(3, 1, 1, 0, 1), (4, 0, 2, 2, 0)]
+
+
 def test_passages_inside_other_texts(spark):
     r = random.Random(4)
     word = lambda: "".join(r.choices("abcdefghij", k=6))
