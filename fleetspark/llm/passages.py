@@ -1,10 +1,11 @@
 """Passages that documents repeat, exactly or nearly, wherever they stand in a text.
 
-Line breaks move when text is copied, so paragraphs are cut by content: before each word
-whose hash is the lowest for some words around. A copied passage is cut at the same words in
-every document. MinHash bands bring similar paragraphs together, their exact Jaccard
-similarity decides, and components of similar paragraphs are classes. A passage is a run of
-paragraphs whose classes occur in several documents.
+Edited copies are found among whole lines: MinHash bands bring similar lines together, their
+exact Jaccard similarity decides, and components of similar lines are classes.
+
+Exact copies also stand inside lines, and line breaks move when text is copied. So texts are
+cut by content as well: before each word whose hash is the lowest for some words around. A
+copied passage is cut into the same pieces in every document.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ ODD = U(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(5)
 BYTE = _random.integers(1 << 63, size=256, dtype=U)
 IN_WORD = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
-FACTORS = _random.integers(1 << 63, size=64, dtype=U) * U(2) + U(1)
+FACTORS = _random.integers(1 << 63, size=1 << 13, dtype=U) * U(2) + U(1)
 
 
-def tune_bands(similarity: float, recall: float, rows: int = 2) -> int:
+def tune_bands(similarity: float, recall: float, rows: int = 4) -> int:
     """The fewest bands of ``rows`` MinHashes that find pairs of ``similarity`` with ``recall``."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
@@ -58,7 +59,7 @@ def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 class Paragraphs:
-    """The content-defined paragraphs of some texts, of at least five words each.
+    """The content-defined pieces of some texts, or their lines, of at least ``least`` words each.
 
     The texts lie in one array, with words of a zero byte between them, so that no text's
     cuts depend on its neighbours.
@@ -66,11 +67,30 @@ class Paragraphs:
 
     GAP = b" \0" * REACH + b" "
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], lines: bool = False, least: int = SHINGLE):
         data = np.frombuffer(self.GAP + self.GAP.join((t or "").replace("\0", " ").encode("utf-8") for t in texts).lower() + self.GAP, np.uint8)
         edge = np.flatnonzero(np.diff(np.r_[False, IN_WORD[data], False].view(np.int8)))
         self.words = words = _span_hashes(BYTE[data], edge[::2], edge[1::2])
         gap = data[edge[::2]] == 0
+        n = len(words)
+        turn = np.r_[True, gap[1:] != gap[:-1]]
+        if lines:
+            breaks = np.cumsum(data == ord("\n"))[edge[::2]]
+            starts = np.flatnonzero(turn | np.r_[True, breaks[1:] != breaks[:-1]])
+        else:
+            starts = self._cuts(words, gap, turn)
+        ends = np.r_[starts[1:], n]
+        # The n-th text lies after gap n * REACH; gaps don't count as words.
+        text = np.cumsum(gap)[starts] // REACH - 1
+        long = (ends - starts >= max(least, SHINGLE)) & ~gap[starts]
+        begins = np.flatnonzero(turn & ~gap)
+        self.text, self.starts, self.ends = text[long], starts[long], ends[long]
+        self.first_word = self.starts - begins[np.searchsorted(begins, self.starts, side="right") - 1] if len(begins) else self.starts
+        self.ids = _span_hashes(words, self.starts, self.ends).view("i8")
+
+    @staticmethod
+    def _cuts(words: np.ndarray, gap: np.ndarray, turn: np.ndarray) -> np.ndarray:
+        """Where pieces start by content."""
         rank = _mixed(words * FACTORS[0] + np.where(np.r_[True, gap[:-1]], U(0), np.r_[U(0), words[:-1]]))
         rank[gap] = np.iinfo(U).max
         lowest = rank
@@ -80,23 +100,13 @@ class Paragraphs:
         inner = np.arange(REACH, n - REACH)
         cut = np.zeros(n, bool)
         cut[inner] = (rank[inner] < lowest[inner - REACH]) & (rank[inner] < lowest[inner + 1])
-        turn = np.r_[True, gap[1:] != gap[:-1]]
         starts = np.flatnonzero(cut | turn)
         lengths = np.diff(starts, append=n)
         if lengths.max() > LONGEST:
             pieces = -(-lengths // LONGEST)
             inside = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             starts = np.repeat(starts, pieces) + inside * LONGEST
-        ends = np.r_[starts[1:], n]
-        # The n-th text lies after gap n * REACH; gaps don't count as words.
-        text = np.cumsum(gap)[starts] // REACH - 1
-        first = np.searchsorted(text, np.arange(len(texts)))
-        long = (ends - starts >= SHINGLE) & ~gap[starts]
-        begins = np.flatnonzero(turn & ~gap)
-        self.text, self.starts, self.ends = text[long], starts[long], ends[long]
-        self.numbers = np.flatnonzero(long) - first[self.text]
-        self.first_word = self.starts - begins[np.searchsorted(begins, self.starts, side="right") - 1] if len(begins) else self.starts
-        self.ids = _span_hashes(words, self.starts, self.ends).view("i8")
+        return starts
 
     def shingles(self) -> np.ndarray:
         """A hash of the five words from each word on."""
@@ -125,22 +135,22 @@ def _some_at_a_time(batches: Iterator[pd.DataFrame], size: int = 300) -> Iterato
             yield batch.iloc[at : at + size]
 
 
-def _band_keys(documents: DataFrame, bands: int, rows: int) -> DataFrame:
+def _band_keys(documents: DataFrame, least: int, bands: int, rows: int) -> DataFrame:
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [Paragraphs(some["_text"].tolist()) for some in _some_at_a_time([batch])]
+            parts = [Paragraphs(some["_text"].tolist(), True, least) for some in _some_at_a_time([batch])]
             # Copies within a batch are sent once.
-            ids, first = np.unique(np.concatenate([p.ids for p in parts]), return_index=True)
+            ids, first, n = np.unique(np.concatenate([p.ids for p in parts]), return_index=True, return_counts=True)
             for column in np.concatenate([p.bands(bands, rows) for p in parts], axis=1)[:, first]:
-                yield pd.DataFrame({"key": column, "id": ids})
+                yield pd.DataFrame({"key": column, "id": ids, "n": n})
 
-    return documents.select("_text").mapInPandas(keys, "key long, id long")
+    return documents.select("_text").mapInPandas(keys, "key long, id long, n long")
 
 
-def _shingle_sets(documents: DataFrame) -> DataFrame:
+def _shingle_sets(documents: DataFrame, least: int) -> DataFrame:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in _some_at_a_time(batches):
-            p = Paragraphs(some["_text"].tolist())
+            p = Paragraphs(some["_text"].tolist(), True, least)
             shingles = p.shingles().astype(np.uint32).view("i4")
             ids, first = np.unique(p.ids, return_index=True)
             yield pd.DataFrame({"id": ids, "shingles": [shingles[a:b] for a, b in zip(p.starts[first], p.ends[first] - SHINGLE + 1)]})
@@ -148,38 +158,46 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
     return documents.select("_text").mapInPandas(sets, "id long, shingles array<int>")
 
 
-def _places(documents: DataFrame) -> DataFrame:
+def _places(documents: DataFrame, lines: bool = False, least: int = SHINGLE) -> DataFrame:
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in _some_at_a_time(batches):
-            p = Paragraphs(some["_text"].tolist())
-            yield pd.DataFrame({"doc": some["_doc"].to_numpy()[p.text], "number": p.numbers, "first_word": p.first_word, "n_words": p.ends - p.starts, "id": p.ids})
+            p = Paragraphs(some["_text"].tolist(), lines, least)
+            yield pd.DataFrame({"doc": some["_doc"].to_numpy()[p.text], "first_word": p.first_word, "end": p.first_word + p.ends - p.starts, "id": p.ids})
 
-    return documents.where(F.col("_doc").isNotNull()).mapInPandas(places, "doc long, number int, first_word int, n_words int, id long")
+    return documents.where(F.col("_doc").isNotNull()).mapInPandas(places, "doc long, first_word int, end int, id long")
 
 
-def similar_paragraphs(documents: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """``node``, ``component`` of the paragraphs that resemble another one.
+def similar_lines(documents: DataFrame, similarity: float, recall: float, least: int = SHINGLE) -> DataFrame:
+    """``node``, ``component`` of the lines (of ``least`` words or more) that resemble another one.
 
-    Within a band every paragraph is compared with the band's lowest id and with the next
-    lower one, so the work stays in proportion to the band; each band orders them anew
-    through its own members.
+    Within a band all lines are first compared with its most frequent one, which edited copies
+    mostly come from. Then every two lines that no chain of links joins yet are compared, so
+    a band's links are complete, and a large group of copies costs no more than its size.
     """
-    rows = 2
-    band = Window.partitionBy("key").orderBy("id")
-    near = _band_keys(documents, tune_bands(similarity, recall, rows), rows).select(
-        "id", F.array(F.first("id").over(band), F.lag("id").over(band)).alias("others")
-    ).select("id", F.explode("others").alias("other")).where(F.col("id") != F.col("other")).distinct().checkpoint()
-    wanted = near.select("id").union(near.select("other")).distinct()
-    sets = _shingle_sets(documents).join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    a, b = F.col("a"), F.col("b")
-    common = F.size(F.array_intersect(a, b))
-    links = (
-        near.join(sets.withColumnRenamed("shingles", "a"), "id")
-        .join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("b")), "other")
-        .where(common >= similarity * F.size(F.array_union(a, b)))
-        .select(F.col("id").alias("a"), F.col("other").alias("b"))
+    rows = 4
+    band = Window.partitionBy("key")
+    members = (
+        _band_keys(documents, least, tune_bands(similarity, recall, rows), rows).groupBy("key", "id").agg(F.sum("n").alias("n"))
+        .select("key", "id", F.max(F.struct("n", "id")).over(band)["id"].alias("centre"), F.count(F.lit(1)).over(band).alias("size"))
+        .where("size > 1").drop("size").checkpoint()
     )
-    return connected_components(links)
+    sets = _shingle_sets(documents, least).join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+
+    def links(pairs: DataFrame) -> DataFrame:
+        a, b = F.col("_a"), F.col("_b")
+        return (
+            pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b")), "b")
+            .where(F.size(F.array_intersect(a, b)) >= similarity * F.size(F.array_union(a, b))).select("a", "b")
+        )
+
+    joined = connected_components(links(members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))))
+    named = members.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = named.withColumn("main", F.max(F.when(F.col("id") == F.col("centre"), F.col("component"))).over(band)).checkpoint()
+    apart = named.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("_of_a"))
+    others = named.where("id != centre").join(apart.select("key").distinct(), "key", "left_semi")
+    rest = apart.join(others, "key").where("component != _of_a AND (component = main OR a < id)").select("a", F.col("id").alias("b"))
+    return connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links(rest)))
 
 
 def repeated_passages(
@@ -189,27 +207,33 @@ def repeated_passages(
     """Passages that occur in several documents: id, ``first_word``, ``n_words``,
     ``keep_id`` (the smallest id with a part of it) and ``removed`` (whether this copy goes).
 
-    Each paragraph stays in the first document that has it, so a passage ends where text
-    that stays meets text that goes.
+    Of similar lines the first document's stays. Of exact pieces the first copy stays that no
+    such line takes along. So a passage ends where text that stays meets text that goes, and
+    one that stays for its edited copies may hold one that goes.
 
-    ``min_words`` counts whole paragraphs: up to two thirds of a short passage lie in
-    paragraphs that it shares with the text around it. Documents without such a passage have
-    no row, nor have null and short texts. Rows that share an id count as one document.
+    ``min_words`` counts whole pieces: up to two thirds of a short passage lie in pieces that
+    it shares with the text around it. Documents without such a passage have no row, nor have
+    null and short texts. Rows that share an id count as one document.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("_doc"), F.col(text_column).alias("_text"))
-    classes = similar_paragraphs(texts, similarity, recall)
-    places = _places(texts).join(classes.withColumnRenamed("node", "id"), "id", "left").select(
-        "doc", "number", "first_word", "n_words", F.coalesce("component", "id").alias("class")
-    ).checkpoint()
-    shared = places.groupBy("class").agg(F.min("doc").alias("keep"), F.max("doc").alias("_last")).where(F.col("keep") < F.col("_last")).drop("_last")
-    alike = Window.partitionBy("doc", "removed").orderBy("number")
+    classes = similar_lines(texts, similarity, recall, min_words)
+    lines = _places(texts, True, min_words).join(classes.withColumnRenamed("node", "id"), "id")
+    first = lines.groupBy("component").agg(F.min("doc").alias("keep"), F.max("doc").alias("_last")).where("keep < _last").drop("_last")
+    edited = lines.join(first, "component").select("doc", "first_word", "end", "keep", (F.col("keep") < F.col("doc")).alias("removed")).checkpoint()
+
+    gone = edited.where("removed").groupBy("doc").agg(F.collect_list(F.struct("first_word", "end")).alias("gone"))
+    whole = ~F.exists("gone", lambda g: (g["first_word"] < F.col("end")) & (F.col("first_word") < g["end"]))
+    pieces = _places(texts).join(gone, "doc", "left").select("doc", "first_word", "end", "id", F.coalesce(whole, F.lit(True)).alias("whole")).checkpoint()
+    shared = pieces.groupBy("id").agg(F.min("doc").alias("_first"), F.max("doc").alias("_last"), F.min(F.when(F.col("whole"), F.col("doc"))).alias("keep")).where("_first < _last AND keep IS NOT NULL")
+    exact = pieces.join(shared, "id").select("doc", "first_word", "end", F.least("keep", "doc").alias("keep"), (F.col("keep") < F.col("doc")).alias("removed"))
+
+    before = Window.partitionBy("doc", "removed").orderBy("first_word", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        places.join(shared, "class").withColumn("removed", F.col("keep") < F.col("doc"))
-        .withColumn("run", F.col("number") - F.dense_rank().over(alike))
-        .groupBy("doc", "removed", "run").agg(
-            F.min("first_word").alias("first_word"), (F.max(F.col("first_word") + F.col("n_words")) - F.min("first_word")).alias("n_words"), F.min("keep").alias("keep_id")
-        )
+        edited.unionByName(exact).withColumn("_new", F.when(F.col("first_word") <= reached, 0).otherwise(1))
+        .withColumn("run", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc", "removed", "run").agg(F.min("first_word").alias("first_word"), (F.max("end") - F.min("first_word")).alias("n_words"), F.min("keep").alias("keep_id"))
         .where(F.col("n_words") >= min_words)
         .select(F.col("doc").alias(id_column), "first_word", "n_words", "keep_id", "removed")
     )

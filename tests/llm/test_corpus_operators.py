@@ -161,6 +161,27 @@ def test_every_passage_keeps_one_copy(spark):
     assert sum(w != "" for t in left.values() for w in t) < 0.7 * sum(len(t.split()) for t in rows.values())
 
 
+def test_similar_lines_equal_all_pairs(spark):
+    r = random.Random(11)
+    word = lambda: "".join(r.choices("abcdefghij", k=6))
+    base = [[word() for _ in range(60)] for _ in range(6)]
+    rows = [" ".join(w[:at] + [word()] * (n % 5 > 0) + w[at + (n % 5 > 0) :]) for w in base for n in range(25) for at in [r.randrange(60)]]
+    # Lines that share half their words fill bands without being similar.
+    rows += [" ".join(base[0][:45] + [word() for _ in range(15)]) for _ in range(40)]
+    parts = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in rows]
+    label = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if label[i] != label[j] and len(parts[i] & parts[j]) >= 0.8 * len(parts[i] | parts[j]):
+                label = [label[j] if x == label[i] else x for x in label]
+    ids = [int(passages.Paragraphs([t], True).ids[0]) for t in rows]
+    found = {x["node"]: x["component"] for x in passages.similar_lines(documents(spark, rows).withColumnRenamed("text", "_text"), 0.8, 0.99).collect()}
+    same = [(i, j) for i in range(len(rows)) for j in range(i) if label[i] == label[j] and ids[i] != ids[j]]
+    hits = sum(ids[i] in found and found[ids[i]] == found.get(ids[j]) for i, j in same)
+    assert hits >= 0.99 * len(same) > 1000
+    assert not any(found.get(ids[i], i) == found.get(ids[j], j) for i in range(len(rows)) for j in range(i) if label[i] != label[j])
+
+
 def test_contamination(spark):
     r = random.Random(6)
     items = [" ".join(r.choices(WORDS, k=n)) for n in (30, 13, 5, 20)] + [None, "", "..."]
