@@ -5,11 +5,13 @@ from ordinary paragraphs. It learns the families from known notices with words l
 ordinary text from a bounded sample of the corpus. What counts as licence-like is calibrated
 on paragraphs of that sample kept back from training. A prediction is confirmed when the
 paragraph holds most word pairs of one of the family's notices; otherwise the family is
-``unknown``, and one that shares hardly anything with a notice is no licence.
+``unknown``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -33,12 +35,23 @@ NOTICES = (
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("isc", "ISC License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("public-domain", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    ("public-domain", "This is free and unencumbered software released into the public domain."),
+    ("apache-2.0", "Identifier: Apache-2.0"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
+    ("gpl", "SPDX-License-Identifier: GPL"),
+    ("isc", "SPDX-License-Identifier: ISC"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("mpl-2.0", "Identifier: MPL-2.0"),
 )
 ORDINARY = 0
+#: Notices of so few word pairs differ in one from another family's, so they count only whole.
+WHOLE_UP_TO = 3
 COPIES_PER_NOTICE = 40
 
 
@@ -70,11 +83,13 @@ def _notices(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataF
 def _share_of_notice(text: Column, notices: tuple[tuple[str, str], ...], family: Column) -> Column:
     """The largest share of a notice's word pairs that ``text`` holds, over the family's notices."""
     pairs = _pairs(_words(text))
-    shares = [
-        F.when(family == f, F.size(F.array_intersect(pairs, _pairs(_words(F.lit(t))))) / F.size(F.array_distinct(_pairs(_words(F.lit(t))))))
-        for f, t in notices
-    ]
-    return F.greatest(*shares)
+
+    def share(notice: str) -> Column:
+        known = F.array_distinct(_pairs(_words(F.lit(notice))))
+        held = F.size(F.array_intersect(pairs, known)) / F.size(known)
+        return F.when((F.size(known) > WHOLE_UP_TO) | (held == 1), held).otherwise(0.0)
+
+    return F.greatest(*[F.when(family == f, share(t)) for f, t in notices])
 
 
 def train(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, sampled: int = 2000) -> tuple[LogisticRegressionModel, float]:
@@ -98,7 +113,7 @@ def train(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
 
 
 def licence_notices(
-    documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, confirmed_from: float = 0.6, resembling_from: float = 0.2,
+    documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, confirmed_from: float = 0.6,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Licence-like paragraphs: id, ``paragraph`` (from 0), ``family`` (or ``unknown``),
@@ -112,15 +127,17 @@ def licence_notices(
     plain = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     model, level = train(plain, notices)
     names = F.array(*[F.lit(f) for f in sorted({f for f, _ in notices})])
+    known = F.array(*[F.lit(w) for w in sorted({w for _, t in notices for w in re.findall(r"[^\W_]+", t.lower())})])
     # Behind a generator the model runs once per row, however often its result is used.
     once = F.explode(F.array(vector_to_array("probability"))).alias("p")
     judged = (
         model.transform(_with_features(paragraphs(plain))).select("_id", "paragraph", "text", once)
         .where(1 - F.col("p")[ORDINARY] >= level)
+        # Without a word of any notice, the model has no ground for its judgement.
+        .where(F.arrays_overlap(_words(F.col("text")), known))
         .withColumn("best", F.slice("p", 2, 1_000))
         .withColumn("likely", F.element_at(names, F.array_position("best", F.array_max("best")).cast("int")))
         .withColumn("notice_share", _share_of_notice(F.col("text"), notices, F.col("likely")))
-        .where(F.col("notice_share") >= resembling_from)
     )
     return judged.select(
         F.col("_id").alias(id_column), "paragraph", F.when(F.col("notice_share") >= confirmed_from, F.col("likely")).otherwise(UNKNOWN).alias("family"),

@@ -209,6 +209,16 @@ def test_licences(spark):
     assert {(r["doc_id"], r["family"], r["text"]) for r in found} == {(n, "cc-by-nc", notice) for n in range(0, 200, 10)}
 
 
+def test_short_and_unknown_licences(spark):
+    notices = {
+        "SPDX-License-Identifier: MIT": "mit", "ISC License": "isc", "This is free and unencumbered software released into the public domain.": "public-domain",
+        "SPDX-License-Identifier: Zlib": "unknown", "Licensed under the terms of the Artistic License.": "unknown",
+    }
+    rows = [t + "\n" + n for t, n in zip(texts(200), [*notices] + [""] * 195)]
+    found = {r["text"]: r["family"] for r in licences.licence_notices(documents(spark, rows)).collect()}
+    assert {n: found.get(n) for n in notices} == notices
+
+
 def test_toxicity_on_held_out_texts():
     # Made-up insults in otherwise neutral texts.
     rows = [t + (f" You {('zorp', 'glunk')[n % 2]} quiblet. " if n % 4 == 0 else "") for n, t in enumerate(texts(400))]
