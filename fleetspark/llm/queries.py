@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import contamination, exact_copies, licences, line_runs, mixing, passages, simhash, token_store, toxicity, url_rules
+from fleetspark.llm import contamination, exact_copies, licences, line_runs, merkle, mixing, passages, simhash, token_store, toxicity, url_rules
 from fleetspark.session import new_work_dir
 from fleetspark.sources.tables import read_table
 
@@ -88,3 +89,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs that state a licence, and which."""
     return licences.licence_notices(read_table(spark, folder, "documents"))
+
+
+def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a manifest of all documents, and a drill that spots changed texts.
+
+    In a fifth of the documents the text is put in lower case before it is checked against the
+    manifest, so those with a capital letter must fail.
+    """
+    documents = read_table(spark, folder, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    leaves = documents.select("doc_id", "source", merkle.digest_of(*columns, F.col("text")).alias("leaf"), merkle.digest_of(*columns, changed).alias("found"))
+    proven = merkle.with_proofs(leaves).withColumn("folded_root", merkle.fold(F.col("found"), F.col("merkle.path")))
+    beside = F.array_join(F.transform("merkle.path", lambda s: F.concat(s["before"], s["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "merkle.subroot", "merkle.root", F.sha2(beside, 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("merkle.root")).alias("verified"),
+    )
