@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import contamination, exact_copies, licences, line_runs, merkle, mixing, passages, simhash, token_store, toxicity, url_rules
+from fleetspark.llm import contamination, exact_copies, licences, line_runs, merkle, mixing, passages, simhash, token_store, toxicity, url_rules, whitening
 from fleetspark.session import new_work_dir
 from fleetspark.sources.tables import read_table
 
@@ -107,3 +107,13 @@ def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "merkle.subroot", "merkle.root", F.sha2(beside, 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("merkle.root")).alias("verified"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the strongest components of all, one row per component."""
+    whitened = whitening.whiten(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    by_component = F.posexplode(F.arrays_zip("whitening.values", "whitening.explained")).alias("_nth", "_of")
+    return whitened.select("vec_id", "whitening", by_component).select(
+        "vec_id", (F.col("_nth") + 1).alias("component"), "whitening.n", "whitening.deviation",
+        F.col("_of.values").alias("whitened"), F.col("_of.explained").alias("explained"), "whitening.identity_error",
+    )
