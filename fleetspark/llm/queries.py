@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import contamination, exact_copies, licences, line_runs, merkle, mixing, passages, simhash, token_store, toxicity, url_rules, whitening
+from fleetspark.llm import contamination, exact_copies, licences, line_runs, merkle, mixing, passages, secret_spans, simhash, token_store, toxicity, url_rules, whitening
 from fleetspark.session import new_work_dir
 from fleetspark.sources.tables import read_table
 
@@ -117,3 +117,15 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("_nth") + 1).alias("component"), "whitening.n", "whitening.deviation",
         F.col("_of.values").alias("whitened"), F.col("_of.explained").alias("explained"), "whitening.identity_error",
     )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and where all of them stand."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_spans.find_secrets(documents, secret_spans.train(documents))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
