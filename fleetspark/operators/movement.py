@@ -22,12 +22,17 @@ OVERSPEED_KMH = 80.0
 
 
 def enrich_events(
-    accepted: DataFrame, radius_km: float = EARTH_RADIUS_KM, scope: tuple[str, ...] = ()
+    accepted: DataFrame,
+    radius_km: float = EARTH_RADIUS_KM,
+    scope: tuple[str, ...] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``distance_diff_km``, ``time_diff_seconds`` and ``is_odometer_reset``.
 
     ``scope`` names columns that split rows into independent batches (for example the
-    delivered file): the previous row is then looked up within the same batch only.
+    delivered file): the previous row is then looked up within the same batch only. ``sizes``
+    is a table to find busy vehicles by that is cheaper to read than ``accepted``, such as the
+    raw batch.
     """
     columns = accepted.columns
     prev = with_previous(
@@ -36,6 +41,7 @@ def enrich_events(
         order=EVENT_ORDER,
         values=("latitude", "longitude", "event_time", "odometer_km"),
         prefix="_prev_",
+        sizes=sizes,
     )
     distance = haversine_km(
         F.col("_prev_latitude"), F.col("_prev_longitude"), F.col("latitude"), F.col("longitude"),

@@ -212,7 +212,7 @@ def odometer_reset_rows(raw: DataFrame) -> DataFrame:
     """Raw rows whose odometer fell below the vehicle's previous reading.
 
     Previous reading per vehicle (null vehicles as one group) in (event_time, source_row)
-    order with null times first, looked up by the bucketed previous-row operator.
+    order with null times first.
     """
     columns = raw.columns
     prev = with_previous(

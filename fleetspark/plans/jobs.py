@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import anomalies, clustering, conform, metrics, movement, profile, quality, upsert, validation
+from fleetspark.operators import anomalies, clustering, conform, metrics, movement, profile, quality, spans, upsert, validation
 from fleetspark.plans import reports
 from fleetspark.sources import feed_csv
 from fleetspark.sources import tables as T
@@ -27,7 +27,8 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return movement.enrich_events(validation.accepted_events(_raw(spark, folder)))
+    raw = _raw(spark, folder)
+    return movement.enrich_events(validation.accepted_events(raw), sizes=raw)
 
 
 # Validation of the raw batch.
@@ -64,6 +65,15 @@ def daily_metrics_batch(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.daily_metrics_batch(_enriched(spark, folder))
 
 
+def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return spans.alarm_episodes(validation.accepted_events(raw), sizes=raw)
+
+
+def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return spans.vehicle_trips(_enriched(spark, folder), sizes=_raw(spark, folder))
+
+
 # Reports over stored history and fleet state.
 def vehicle_route(spark: SparkSession, folder: str) -> DataFrame:
     return reports.vehicle_route(_history(spark, folder))

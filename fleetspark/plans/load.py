@@ -212,7 +212,7 @@ def prepare_batch(raw: DataFrame, stage_root: str, required: Sequence[str] = val
     )
     enriched_seen = Observation("enriched")
     enriched = _stage(
-        movement.enrich_events(validation.remove_quarantined(raw, quarantine)).observe(
+        movement.enrich_events(validation.remove_quarantined(raw, quarantine), sizes=raw).observe(
             enriched_seen,
             F.count(F.lit(1)).alias("_rows"),
             F.collect_set(F.to_date("event_time")).alias("_dates"),
@@ -245,7 +245,7 @@ def prepare_files(raw: DataFrame, stage_root: str, file_col: str = "ingest_file"
     quarantine = validation.quarantine_batch(raw, scope=scope)
     quarantine.write.mode("overwrite").partitionBy(file_col).parquet(f"{stage_root}/quarantine_batch")
     quarantine = spark.read.parquet(f"{stage_root}/quarantine_batch")
-    enriched = movement.enrich_events(validation.remove_quarantined(raw, quarantine, scope), scope=scope)
+    enriched = movement.enrich_events(validation.remove_quarantined(raw, quarantine, scope), scope=scope, sizes=raw)
     enriched.write.mode("overwrite").partitionBy(file_col).parquet(f"{stage_root}/enriched")
     enriched = spark.read.parquet(f"{stage_root}/enriched")
 

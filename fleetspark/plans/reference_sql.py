@@ -8,6 +8,7 @@ from fleetspark.operators import anomalies
 from fleetspark.operators.metrics import DAILY_METRICS_CTE
 from fleetspark.operators.movement import ENRICHED_CTE, FLEET_STATE_CTE
 from fleetspark.operators.quality import QUARANTINE_RATE_SELECT
+from fleetspark.operators.spans import ALARM_EPISODES_SELECT, VEHICLE_TRIPS_SELECT
 from fleetspark.operators.validation import RULE_FLAGS_SQL_CTE, rule_flags_sql_cte
 
 _BATCH = "WITH " + RULE_FLAGS_SQL_CTE + ENRICHED_CTE
@@ -16,6 +17,10 @@ ENRICHED_EVENTS_SQL = _BATCH + "SELECT * FROM enriched"
 
 FLEET_STATE_BATCH_SQL = _BATCH + FLEET_STATE_CTE + "SELECT * FROM fleet"
 
+ALARM_EPISODES_SQL = _BATCH + ALARM_EPISODES_SELECT
+
+VEHICLE_TRIPS_SQL = _BATCH + VEHICLE_TRIPS_SELECT
+
 DAILY_METRICS_BATCH_SQL = _BATCH + DAILY_METRICS_CTE + "SELECT * FROM daily"
 
 ERROR_DISTRIBUTION_SQL = (

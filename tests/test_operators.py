@@ -6,6 +6,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -27,9 +28,10 @@ def _random_events(spark, n=400, seed=3):
     return spark.createDataFrame(rows, "k string, t timestamp_ntz, row long, v double")
 
 
-def test_previous_row_equals_plain_lag(spark):
+@pytest.mark.parametrize("piece_rows", [None, 20, 3])
+def test_previous_row_equals_plain_lag(spark, piece_rows):
     df = _random_events(spark)
-    got = with_previous(df, key="k", order=("t", "row"), values=("v", "t"), prefix="p_").select(
+    got = with_previous(df, key="k", order=("t", "row"), values=("v", "t"), prefix="p_", piece_rows=piece_rows).select(
         "row", "p_v", "p_t", "has_previous"
     )
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "row")

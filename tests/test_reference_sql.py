@@ -18,6 +18,8 @@ CASES = {
     "enriched_events": (jobs.enriched_events, reference_sql.ENRICHED_EVENTS_SQL),
     "fleet_state_batch": (jobs.fleet_state_batch, reference_sql.FLEET_STATE_BATCH_SQL),
     "daily_metrics_batch": (jobs.daily_metrics_batch, reference_sql.DAILY_METRICS_BATCH_SQL),
+    "alarm_episodes": (jobs.alarm_episodes, reference_sql.ALARM_EPISODES_SQL),
+    "vehicle_trips": (jobs.vehicle_trips, reference_sql.VEHICLE_TRIPS_SQL),
     "vehicle_route": (jobs.vehicle_route, reports.VEHICLE_ROUTE_SQL),
     "top_overspeed_vehicles": (jobs.top_overspeed_vehicles, reports.TOP_OVERSPEED_VEHICLES_SQL),
     "company_distance_ranking": (
