@@ -101,25 +101,13 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def _write_marker(
-    spark: SparkSession, path: str, load_id: str, now: datetime, has_accepted: bool,
-    accepted: int = 0, dates: int = 0,
+    spark: SparkSession, path: str, load_id: str, now: datetime, has_accepted: bool
 ) -> None:
-    """A small JSON marker file: which load, when, and how many accepted rows and dates."""
-    marker = {
-        "load_id": load_id, "load_time": now.isoformat(), "has_accepted": has_accepted,
-        "accepted": accepted, "dates": dates,
-    }
+    """A small JSON marker file: which load, when, and whether it has accepted rows."""
+    marker = {"load_id": load_id, "load_time": now.isoformat(), "has_accepted": has_accepted}
     write_text_file(spark, path, json.dumps(marker))
 
 
-# Target rows per written file of a partitioned table.
-ROWS_PER_FILE = 2_000_000
-
-
-def _files_per_partition(rows: int, partitions: int) -> int:
-    return max(1, -(-rows // (max(1, partitions) * ROWS_PER_FILE)))
-
-
 def _publish(
     store: TelemetryStore,
     load_id: str,
@@ -135,8 +123,6 @@ def _publish(
     second scan of the stored keys.
     """
     spark = store.spark
-    marker = json.loads(read_text_file(spark, store.load_path(load_id, READY)) or "{}")
-    spread = _files_per_partition(marker.get("accepted", 0), marker.get("dates", 1))
 
     def staged(name: str) -> DataFrame:
         return spark.read.parquet(store.load_path(load_id, name))
@@ -144,7 +130,7 @@ def _publish(
     def appended(table: str, rows: DataFrame) -> None:
         if recheck_keys:
             rows = upsert.not_stored(rows, store.read(table))
-        store.write_table(table, rows, "append", files_per_partition=spread)
+        store.write_table(table, rows, "append")
         if after_write:
             after_write(table)
 
@@ -161,6 +147,25 @@ def _publish(
         after_write(DAILY_METRICS)
 
 
+def publish_changes(store: TelemetryStore, load_id: str, now: datetime, changes: dict[str, str]) -> None:
+    """Apply tables that are staged whole: ``changes`` names each one's write mode.
+
+    Markers are as for a load, so changes that are published in part are completed later.
+    """
+    marker = {"load_id": load_id, "load_time": now.isoformat(), "changes": changes}
+    write_text_file(store.spark, store.load_path(load_id, READY), json.dumps(marker))
+    _apply_changes(store, marker)
+
+
+def _apply_changes(store: TelemetryStore, marker: dict) -> None:
+    spark, load_id = store.spark, marker["load_id"]
+    for table, mode in marker["changes"].items():
+        store.write_table(table, spark.read.parquet(store.load_path(load_id, table)), mode)
+    write_text_file(spark, store.load_path(load_id, DONE), json.dumps(marker))
+    for table in marker["changes"]:
+        remove_own_folder(spark, store.load_path(load_id, table))
+
+
 def recover_pending_loads(store: TelemetryStore) -> list[str]:
     """Publish every staged load that has a ``ready`` marker but no ``done`` marker."""
     spark = store.spark
@@ -170,6 +175,9 @@ def recover_pending_loads(store: TelemetryStore) -> list[str]:
         if ready and not exists(spark, store.load_path(load_id, DONE)):
             pending.append(json.loads(ready))
     for marker in sorted(pending, key=lambda m: (m["load_time"], m["load_id"])):
+        if "changes" in marker:
+            _apply_changes(store, marker)
+            continue
         _publish(store, marker["load_id"], marker["has_accepted"])
         write_text_file(spark, store.load_path(marker["load_id"], DONE), json.dumps(marker))
     return [m["load_id"] for m in pending]
@@ -313,9 +321,7 @@ def load_prepared(
                 upsert.daily_metrics_after_upsert(stored_days, daily, now),
                 store.load_path(load_id, "daily_metrics"),
             )
-        _write_marker(
-            spark, store.load_path(load_id, READY), load_id, now, has_accepted, batch.accepted, len(batch.dates)
-        )
+        _write_marker(spark, store.load_path(load_id, READY), load_id, now, has_accepted)
     except Exception:
         # Nothing was published: drop this run's own staging and re-raise.
         remove_own_folder(spark, store.load_path(load_id))
@@ -327,7 +333,7 @@ def load_prepared(
         remove_own_folder(spark, store.load_path(load_id, name))
 
 
-def _new_load_id(now: datetime) -> str:
+def new_load_id(now: datetime) -> str:
     return f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
@@ -354,7 +360,7 @@ def telemetry_batch_load(
     started = time.time()
     store = TelemetryStore(spark, store_root)
     recover_pending_loads(store)
-    load_id = load_id or _new_load_id(now)
+    load_id = load_id or new_load_id(now)
     try:
         batch = prepare_batch(raw, store.load_path(load_id), required)
     except Exception:
@@ -404,7 +410,7 @@ def sequential_file_loads(
     """
     store = TelemetryStore(spark, store_root)
     recover_pending_loads(store)
-    run_id = _new_load_id(now)
+    run_id = new_load_id(now)
     stage_root = store.load_path(f"{run_id}-files")
     order = (
         raw.groupBy(file_col).agg(F.min("source_row").alias("_first")).orderBy("_first", file_col).collect()
@@ -416,7 +422,7 @@ def sequential_file_loads(
             started = time.time()
             batch = prepared[row[file_col]]
             load_at = now + timedelta(seconds=i)
-            load_id = _new_load_id(load_at)
+            load_id = new_load_id(load_at)
             load_prepared(store, batch, load_at, load_id)
             outcomes.append(
                 LoadOutcome(load_id, batch.total, batch.accepted, batch.rejected, batch.reasons, started, time.time())

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.schemas import STORED_KEYS, STORED_PARTITIONS, STORED_SCHEMAS
+from fleetspark.schemas import STORED_PARTITIONS, STORED_SCHEMAS
 
 LOADS = "_loads"
 
@@ -54,21 +54,19 @@ class TelemetryStore:
                 pass
         return self.spark.createDataFrame([], schema)
 
-    def write_table(self, table: str, rows: DataFrame, mode: str, files_per_partition: int = 1) -> None:
+    def write_table(self, table: str, rows: DataFrame, mode: str) -> None:
         """Write ``rows`` in the stored column order; partitioned tables by their column.
 
         With ``mode="overwrite"`` on a partitioned table only the partitions present in
         ``rows`` are replaced (dynamic partition overwrite). Rows of a partitioned table are
-        first clustered by (partition value, hash of the key modulo ``files_per_partition``):
-        each partition value gets at most that many files, and a busy partition value is
-        still written by that many tasks in parallel.
+        gathered by their partition value, and adaptive execution splits busy values among
+        as many tasks as their size needs and joins small ones.
         """
         schema = STORED_SCHEMAS[table]
         ordered = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         partition = STORED_PARTITIONS[table]
         if partition:
-            salt = F.pmod(F.xxhash64(*[F.col(k) for k in STORED_KEYS[table]]), F.lit(max(1, files_per_partition)))
-            ordered = ordered.repartition(F.col(partition), salt)
+            ordered = ordered.hint("rebalance", F.col(partition))
         writer = ordered.write.mode(mode)
         if partition:
             writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
