@@ -7,14 +7,17 @@ logic lives in :mod:`fleetspark.operators` and :mod:`fleetspark.plans.reports`.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import anomalies, clustering, conform, metrics, movement, profile, quality, spans, upsert, validation
 from fleetspark.plans import reports
-from fleetspark.sources import feed_csv
+from fleetspark.schemas import DAILY_METRICS, FLEET_STATE, HISTORY, QUARANTINE
+from fleetspark.sources import database, feed_csv
 from fleetspark.sources import tables as T
 
 
@@ -194,6 +197,20 @@ def no_signal_vehicles(spark: SparkSession, folder: str, now: datetime = DEFAULT
     return reports.no_signal_vehicles(fleet_state_after_upsert(spark, folder, now))
 
 
+def export_to_database(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The four tables after the load as pages of SQL, also sent to the database that DB_HOST names."""
+    loaded = {
+        HISTORY: history_after_append, QUARANTINE: quarantine_after_append,
+        FLEET_STATE: fleet_state_after_upsert, DAILY_METRICS: daily_metrics_after_upsert,
+    }
+    pages = reduce(DataFrame.unionByName, [database.sql_pages(after(spark, folder, now), table) for table, after in loaded.items()])
+    settings = database.connection_settings()
+    if settings:
+        counts = database.send_pages(pages, settings)
+        logging.getLogger(__name__).info("rows in the database: %s", counts)
+    return pages
+
+
 def store_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return conform.store_constraint_violations(_raw(spark, folder))
 
@@ -225,6 +242,10 @@ def feed_csv_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
     return feed_csv.infer_csv_column_types(T.read_feed_lines(spark, folder))
 
 
+def read_feed_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_csv.parse_inferred_csv(T.read_feed_lines(spark, folder))
+
+
 # Fuel and odometer analytics of the batch.
 def fuel_drop_while_stopped(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.fuel_drop_while_stopped(validation.accepted_events(_raw(spark, folder)))

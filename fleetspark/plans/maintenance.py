@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.operators import conform, relink, upsert, validation
+from fleetspark.plans import reports
 from fleetspark.plans.load import new_load_id, publish_changes, recover_pending_loads
-from fleetspark.schemas import DAILY_METRICS, HISTORY, HISTORY_SCHEMA, RAW_COLUMNS
+from fleetspark.schemas import DAILY_METRICS, FLEET_STATE, HISTORY, HISTORY_SCHEMA, RAW_COLUMNS
 from fleetspark.sources.store import TelemetryStore, remove_own_folder
 
 RESULT = "result"
@@ -82,6 +83,22 @@ def repair_daily_metrics(store: TelemetryStore, now: datetime) -> DataFrame:
     return result
 
 
+def triage_silent_vehicles(store: TelemetryStore, clustered: DataFrame, now: datetime, **settings: float) -> DataFrame:
+    """Raise the stored no-signal alarm for vehicles whose silence no coverage gap explains.
+
+    All other vehicles lose the alarm. Returns :func:`~fleetspark.plans.reports.signal_loss_triage`.
+    """
+    recover_pending_loads(store)
+    job = new_load_id(now)
+    state = store.read(FLEET_STATE)
+    result = _kept(store, job, RESULT, reports.signal_loss_triage(state, clustered, **settings))
+    alarms = result.select("vehicle_id", F.col("has_no_signal_alarm").alias("_alarm"))
+    alarm = F.coalesce("_alarm", F.lit(False))
+    _kept(store, job, FLEET_STATE, state.join(alarms, "vehicle_id", "left").withColumn("has_no_signal_alarm", alarm).drop("_alarm"))
+    publish_changes(store, job, now, {FLEET_STATE: "overwrite"})
+    return result
+
+
 def recoverable_events(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Valid events of ``raw`` that were lost because another copy of their id was rejected.
 

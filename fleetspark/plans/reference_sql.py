@@ -254,6 +254,23 @@ COVERAGE_GAP_CLUSTERS_SQL = (
 FROM clustered c JOIN pts ON pts.source_row = c.p"""
 )
 
+SIGNAL_LOSS_TRIAGE_SQL = (
+    "WITH RECURSIVE " + RULE_FLAGS_SQL_CTE + ENRICHED_CTE + FLEET_STATE_CTE + _FLEET_AFTER_CTE + _CLUSTER_CTE
+    + """, cpts AS (SELECT pts.latitude, pts.longitude, c.cluster_id FROM clustered c JOIN pts ON pts.source_row = c.p),
+silent AS (
+  SELECT vehicle_id, event_time, latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude, operational_state,
+    (epoch_us((SELECT max(event_time) FROM fleet_after)) - epoch_us(event_time)) / 60000000.0 AS minutes_silent
+  FROM fleet_after
+),
+near AS (
+  SELECT vehicle_id, min(d) AS distance_km, arg_min(cluster_id, (d, cluster_id)) AS cluster_id
+  FROM (SELECT a.vehicle_id, b.cluster_id, """ + _HAV + """ AS d FROM silent a, cpts b) WHERE d <= 1.0 GROUP BY vehicle_id
+)
+SELECT vehicle_id, event_time AS last_event_time, minutes_silent, operational_state, cluster_id, distance_km,
+  distance_km IS NOT NULL AS explained_by_gap, distance_km IS NULL AS has_no_signal_alarm
+FROM silent LEFT JOIN near USING (vehicle_id) WHERE minutes_silent > 60"""
+)
+
 VEHICLES_NEAR_COVERAGE_GAPS_SQL = (
     "WITH RECURSIVE " + RULE_FLAGS_SQL_CTE + ENRICHED_CTE + FLEET_STATE_CTE + _CLUSTER_CTE
     + """, cpts AS (SELECT pts.latitude, pts.longitude, c.cluster_id FROM clustered c JOIN pts ON pts.source_row = c.p)

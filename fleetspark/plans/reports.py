@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.operators.clustering import points_near_clusters
 from fleetspark.functions import labels as L
 from fleetspark.functions.timecols import micros_between
 
@@ -264,6 +265,28 @@ def no_signal_vehicles(state: DataFrame, silence_minutes: float = 60.0, as_of: d
     )
 
 
+def signal_loss_triage(
+    state: DataFrame, clustered: DataFrame, silence_minutes: float = 60.0, radius_km: float = 1.0
+) -> DataFrame:
+    """Silent vehicles, and whether a coverage gap explains it: a clustered point within
+    ``radius_km`` of the last position. Only the others deserve the no-signal alarm.
+
+    ``cluster_id`` is that of the nearest point, the smallest one among equally near points.
+    """
+    silent = no_signal_vehicles(state, silence_minutes).drop("has_no_signal_alarm")
+    last = state.select(
+        "vehicle_id", "operational_state", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude")
+    ).join(silent, "vehicle_id")
+    nearest = points_near_clusters(last.select("vehicle_id", "latitude", "longitude"), clustered, radius_km).groupBy("vehicle_id").agg(
+        F.min(F.struct("distance_km", "cluster_id")).alias("_gap")
+    )
+    explained = F.col("_gap").isNotNull()
+    return last.join(nearest, "vehicle_id", "left").select(
+        "vehicle_id", "last_event_time", "minutes_silent", "operational_state", "_gap.cluster_id", "_gap.distance_km",
+        explained.alias("explained_by_gap"), (~explained).alias("has_no_signal_alarm"),
+    )
+
+
 def distance_reconciliation(history: DataFrame, daily: DataFrame) -> DataFrame:
     """Stored per-event distances summed per vehicle-day next to the stored daily total."""
     from_history = history.groupBy("vehicle_id", F.col("event_date").alias("operational_date")).agg(

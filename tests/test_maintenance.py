@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators import relink, validation
-from fleetspark.plans import load, maintenance
+from fleetspark.plans import jobs, load, maintenance, reference_sql, reports
 from fleetspark.schemas import DAILY_METRICS, FLEET_STATE, HISTORY, HISTORY_NOT_NULL, QUARANTINE
 from fleetspark.sources import tables
 from fleetspark.sources.store import TelemetryStore
@@ -107,3 +107,23 @@ def test_changes_stopped_part_way_are_completed(spark, store, monkeypatch):
     assert load.recover_pending_loads(store)
     assert store.read(DAILY_METRICS).where(F.col("updated_at") == NOW).count()
     assert not maintenance.relink_history(store, LATER).where("changed").count()
+
+
+def test_silent_vehicles_are_triaged(spark, store, medium_folder):
+    state = jobs.fleet_state_after_upsert(spark, medium_folder)
+    store.write_table(FLEET_STATE, state, "overwrite")
+    clustered = jobs.coverage_gap_clusters(spark, medium_folder)
+    result = maintenance.triage_silent_vehicles(store, clustered, NOW)
+    want = duckdb_over(medium_folder).execute(reference_sql.SIGNAL_LOSS_TRIAGE_SQL)
+    assert result.columns == [c[0] for c in want.description]
+    a, b = diff_rows(collect(result), want.fetchall())
+    assert not a and not b, (a[:3], b[:3])
+    raised = {r.vehicle_id for r in result.collect() if r.has_no_signal_alarm}
+    assert {r.vehicle_id for r in store.read(FLEET_STATE).collect() if r.has_no_signal_alarm} == raised
+    assert store.read(FLEET_STATE).drop("has_no_signal_alarm").exceptAll(state.drop("has_no_signal_alarm")).isEmpty()
+    # A point right at a silent vehicle explains its silence; without clusters nothing does.
+    silent = store.read(FLEET_STATE).join(result.select("vehicle_id"), "vehicle_id").limit(1)
+    here = silent.selectExpr("1L AS source_row", "double(latitude) AS latitude", "double(longitude) AS longitude", "explode(array(9L, 4L)) AS cluster_id")
+    near = [r for r in reports.signal_loss_triage(state, here).collect() if r.explained_by_gap]
+    assert near and {r.cluster_id for r in near} == {4}
+    assert reports.signal_loss_triage(state, clustered.limit(0)).where("has_no_signal_alarm").count() == result.count()
