@@ -128,9 +128,9 @@ def _publish(
         return spark.read.parquet(store.load_path(load_id, name))
 
     def appended(table: str, rows: DataFrame) -> None:
-        if recheck_keys:
-            rows = upsert.not_stored(rows, store.read(table))
-        store.write_table(table, rows, "append")
+        new = upsert.not_stored(rows, store.read(table)) if recheck_keys else rows
+        store.write_table(table, new, "append")
+        store.ids(table).add(rows)
         if after_write:
             after_write(table)
 
@@ -302,12 +302,12 @@ def load_prepared(
             daily = metrics.daily_metrics_batch(batch.enriched)
             upsert.assert_unique_daily_keys(daily)
         _stage(
-            upsert.new_quarantine_rows(store.read(QUARANTINE), batch.quarantine, now),
+            conform.to_quarantine_rows(store.ids(QUARANTINE).missing(batch.quarantine), now),
             store.load_path(load_id, "quarantine_new"),
         )
         if has_accepted:
             _stage(
-                upsert.new_history_rows(store.read(HISTORY), batch.enriched, now),
+                conform.to_history_rows(store.ids(HISTORY).missing(upsert.first_write_per_id(batch.enriched)), now),
                 store.load_path(load_id, "history_new"),
             )
             _stage(

@@ -65,6 +65,9 @@ FLEET_STATE = "fleet_current_state"
 DAILY_METRICS = "daily_operational_metrics"
 STORED_TABLES: tuple[str, ...] = (HISTORY, QUARANTINE, FLEET_STATE, DAILY_METRICS)
 
+# Tables whose rows never change: a key that is stored keeps its first row.
+INSERT_ONLY: tuple[str, ...] = (HISTORY, QUARANTINE)
+
 # Stored decimal types, (precision, scale).
 STORED_DECIMALS: dict[str, tuple[int, int]] = {
     "latitude": (9, 6),

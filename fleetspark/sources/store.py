@@ -7,6 +7,7 @@ Layout::
     <root>/fleet_current_state/                       one row per vehicle, rewritten per load
     <root>/daily_operational_metrics/operational_date=.../
                                                       touched dates rewritten per load
+    <root>/_ids/                                      which ids the insert-only tables hold
     <root>/_loads/<load_id>/                          staging and markers of each load
 
 Spark does not enforce keys, so the loads keep them (see :mod:`fleetspark.plans.load`).
@@ -22,7 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.schemas import STORED_PARTITIONS, STORED_SCHEMAS
+from fleetspark.schemas import INSERT_ONLY, STORED_PARTITIONS, STORED_SCHEMAS
+from fleetspark.sources.id_index import IdIndex
 
 LOADS = "_loads"
 
@@ -44,6 +46,16 @@ class TelemetryStore:
     def load_path(self, load_id: str, *parts: str) -> str:
         return _join(self.root, LOADS, load_id, *parts)
 
+    def ids(self, table: str) -> IdIndex:
+        """The index of the ids in an insert-only table."""
+        return IdIndex(self, table)
+
+    def read_text(self, path: str) -> str | None:
+        return read_text_file(self.spark, path)
+
+    def write_text(self, path: str, text: str) -> None:
+        write_text_file(self.spark, path, text)
+
     def read(self, table: str) -> DataFrame:
         """The stored table with its declared schema; empty if it was never written."""
         schema = STORED_SCHEMAS[table]
@@ -67,6 +79,8 @@ class TelemetryStore:
         partition = STORED_PARTITIONS[table]
         if partition:
             ordered = ordered.hint("rebalance", F.col(partition))
+        if mode == "overwrite" and table in INSERT_ONLY:
+            self.ids(table).forget()
         writer = ordered.write.mode(mode)
         if partition:
             writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")

@@ -160,3 +160,33 @@ def test_further_required_columns_send_rows_to_the_quarantine(spark, store):
     assert run_entry(spark, [path, store.root, "--also-required", "company_id"]).exit_status == 0
     rejected = store.read(QUARANTINE).where("error_reason = 'Missing required fields'")
     assert _uuid("t01") in {r.tracking_id for r in rejected.collect()}
+
+
+def test_ids_are_checked_without_moving_the_stored_ones(spark, store):
+    telemetry_batch_load(spark, _batch(spark), store.root, NOW)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = [(r.tracking_id,) for r in store.read(HISTORY).collect()]
+        missing = store.ids(HISTORY).missing(spark.createDataFrame([*known, ("new",)], "tracking_id string"))
+        assert [r.tracking_id for r in missing.collect()] == ["new"]
+        plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(missing._jdf.queryExecution(), "simple")
+        stored_side = plan[plan.rindex("Join"):].splitlines()
+        scan = next(i for i, line in enumerate(stored_side) if "Scan parquet" in line and "id_key" in line)
+        assert "Bucketed: true" in stored_side[scan]
+        assert not any("Exchange" in line and "id_key" in line for line in stored_side[scan - 3 : scan])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_index_follows_the_table(spark, store, monkeypatch):
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "tracking_id string")
+    telemetry_batch_load(spark, _batch(spark), store.root, NOW)
+    known = [r.tracking_id for r in store.read(QUARANTINE).collect()]
+    index = store.ids(QUARANTINE)
+    assert index.missing(rows(*known, None, "")).count() == 2
+    store.write_table(QUARANTINE, store.read(QUARANTINE).limit(0), "overwrite")
+    assert index.missing(rows(*known)).count() == len(known)
+    monkeypatch.setattr("fleetspark.sources.id_index.ROWS_PER_BUCKET", 0)
+    index.add(rows("x"))
+    assert not index._state()
