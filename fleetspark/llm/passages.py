@@ -167,37 +167,61 @@ def _places(documents: DataFrame, lines: bool = False, least: int = SHINGLE) ->
     return documents.where(F.col("_doc").isNotNull()).mapInPandas(places, "doc long, first_word int, end int, id long")
 
 
+def _unlinked_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """``a``, ``b`` of different ``component`` whose ``shingles`` may be similar: none is missed.
+
+    Similar sets share one of their first shingles when all are sorted alike, here rarest first.
+    How many count as first follows from both sizes, so sets meet under a shingle and the size
+    of the smaller one, in classes of under 2 %. Edited copies of one line, too far from each
+    other, share only frequent shingles and never meet.
+    """
+    classes = 64
+    size_class = lambda n: F.floor(F.log(n) * classes).cast("int")
+    # Sets of n and m shingles are similar from this many common ones.
+    common = lambda n, m: F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
+    single = sets.select("id", "component", F.array_distinct("shingles").alias("shingles")).select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    ranked = single.join(single.groupBy("shingle").agg(F.count(F.lit(1)).alias("_lines")), "shingle").withColumn(
+        "left", F.col("n") + 1 - F.row_number().over(Window.partitionBy("id").orderBy("_lines", "shingle"))
+    )
+    n, left = F.col("n"), F.col("left")
+    first = ranked.where(left >= common(n, n * similarity)).checkpoint()
+    smaller = first.where(left >= common(n, n)).select("shingle", size_class(n).alias("class"), F.col("id").alias("a"), n.alias("_n"), F.col("component").alias("_of_a"))
+    fitting = F.filter(F.sequence(size_class(n * similarity), size_class(n)), lambda k: left >= common(n, F.greatest(F.ceil(F.exp(k / classes) - 1e-6), n * similarity)))
+    larger = first.select("shingle", F.explode(fitting).alias("class"), F.col("id").alias("b"), "n", "component")
+    return smaller.join(larger, ["shingle", "class"]).where("component != _of_a AND (_n < n OR _n = n AND a < b)").select("a", "b").distinct()
+
+
 def similar_lines(documents: DataFrame, similarity: float, recall: float, least: int = SHINGLE) -> DataFrame:
     """``node``, ``component`` of the lines (of ``least`` words or more) that resemble another one.
 
     Within a band all lines are first compared with its most frequent one, which edited copies
-    mostly come from. Then every two lines that no chain of links joins yet are compared, so
-    a band's links are complete, and a large group of copies costs no more than its size.
+    mostly come from. Where that leaves lines of a band apart, their rarest shingles tell
+    which of them can be similar at all, and those are compared. So a band's links are complete,
+    and a crowded band costs no more than its size, whether its lines are alike or not.
     """
     rows = 4
     band = Window.partitionBy("key")
     members = (
         _band_keys(documents, least, tune_bands(similarity, recall, rows), rows).groupBy("key", "id").agg(F.sum("n").alias("n"))
         .select("key", "id", F.max(F.struct("n", "id")).over(band)["id"].alias("centre"), F.count(F.lit(1)).over(band).alias("size"))
-        .where("size > 1").drop("size").checkpoint()
+        .where("size > 1").checkpoint()
     )
     sets = _shingle_sets(documents, least).join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
         a, b = F.col("_a"), F.col("_b")
         return (
-            pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a")
+            pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b")), "b")
             .where(F.size(F.array_intersect(a, b)) >= similarity * F.size(F.array_union(a, b))).select("a", "b")
         )
 
-    joined = connected_components(links(members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))))
-    named = members.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    named = named.withColumn("main", F.max(F.when(F.col("id") == F.col("centre"), F.col("component"))).over(band)).checkpoint()
-    apart = named.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("_of_a"))
-    others = named.where("id != centre").join(apart.select("key").distinct(), "key", "left_semi")
-    rest = apart.join(others, "key").where("component != _of_a AND (component = main OR a < id)").select("a", F.col("id").alias("b"))
-    return connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links(rest)))
+    joined = connected_components(links(members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()))
+    # A band of two has been compared in full.
+    named = members.where("size > 2").join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    torn = named.withColumn("_parts", F.min("component").over(band) != F.max("component").over(band)).where("_parts").select("id", "component").distinct()
+    rest = links(_unlinked_pairs(sets.join(torn, "id"), similarity))
+    return connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
 
 def repeated_passages(

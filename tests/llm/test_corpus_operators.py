@@ -182,6 +182,23 @@ def test_similar_lines_equal_all_pairs(spark):
     assert not any(found.get(ids[i], i) == found.get(ids[j], j) for i in range(len(rows)) for j in range(i) if label[i] != label[j])
 
 
+def test_crowds_of_unlike_lines_miss_no_pair_and_form_few(spark):
+    r = random.Random(12)
+    base = list(range(80))
+    sets = []
+    for i in range(400):  # each differs from the others in two runs of shingles, some in one of them only a little
+        own = [1000 + i * 20 + k for k in range(10)]
+        at, shared = r.randrange(0, 60), r.randrange(5)
+        sets.append(base[:at] + own + base[at + 10 :] + [900 + shared] * (i % 3 == 0) + r.sample(range(80, 90), i % 4))
+    sets += [s[: len(s) - r.randrange(0, 12)] for s in sets[:60]]
+    table = spark.createDataFrame([(i, i, s) for i, s in enumerate(sets)], "id long, component long, shingles array<int>")
+    found = {tuple(sorted(p)) for p in passages._unlinked_pairs(table, 0.8).collect()}
+    parts = [set(s) for s in sets]
+    alike = {(i, j) for j in range(len(sets)) for i in range(j) if len(parts[i] & parts[j]) >= 0.8 * len(parts[i] | parts[j])}
+    assert len(alike) >= 60 and alike <= found
+    assert len(found) < 0.3 * len(sets) ** 2 / 2
+
+
 def test_contamination(spark):
     r = random.Random(6)
     items = [" ".join(r.choices(WORDS, k=n)) for n in (30, 13, 5, 20)] + [None, "", "..."]
