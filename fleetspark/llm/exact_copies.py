@@ -4,8 +4,8 @@ Texts are compared without their white space. Rows are range-partitioned by samp
 splitters over the normalised text and sorted there, so equal texts lie next to each other,
 and the sort's full comparison of neighbours bounds each group. The splitters hold a short
 prefix and a hash of the text, so that sampling stays small however long the texts are.
-A group with more copies than one task should hold is spread over several sort keys; its
-few representatives are then compared in full once more.
+A group with more copies than one task should hold is spread over several sort keys; the
+results of its keys are then merged by the text's SHA-256.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetspark.session import ensure_checkpoint_dir
 
+#: Groups that are spread, the largest first. Any other holds less than this part of all rows.
+SPREAD_GROUPS = 10_000
 SPACES = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
 
 
@@ -29,14 +31,17 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     Of equal texts the one with the most code points before normalising stays, then the one
     with the smallest id. Null texts count as empty. A row repeated with its id counts as
-    often as it occurs, and each of its rows gets the same answer. Groups above
+    often as it occurs, and each of its rows gets the same answer. A null id loses ties; where
+    its text has the most code points, it stays and ``keep_id`` is null. Groups above
     ``rows_per_key`` copies are sorted under several keys.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("_id"), F.length(F.coalesce(F.col(text_column), F.lit(""))).cast("long").alias("_points"), without_spaces(F.col(text_column)).alias("_text"))
     keyed = texts.withColumn("_hash", F.xxhash64("_text"))
-    large = keyed.groupBy("_hash").count().where(F.col("count") > rows_per_key).select("_hash", F.ceil(F.col("count") / rows_per_key).alias("_keys")).checkpoint()
-    spread = keyed.join(large, "_hash", "left").withColumn(
+    large = keyed.groupBy("_hash").count().where(F.col("count") > rows_per_key).orderBy(F.desc("count"), "_hash").limit(SPREAD_GROUPS)
+    large = large.select("_hash", F.ceil(F.col("count") / rows_per_key).alias("_keys")).checkpoint()
+    # So few rows can go to every task, and no whole text is moved to meet them.
+    spread = keyed.join(F.broadcast(large), "_hash", "left").withColumn(
         "_spread", F.when(F.col("_keys").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("_id", "_points"), F.col("_keys")))
     ).withColumn("_prefix", F.substring("_text", 1, 16))
 
@@ -55,8 +60,8 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
         .groupBy("text_sha256", "_spread").agg(F.max("_best").alias("_best"), F.max("_size").alias("_size"))
         .groupBy("text_sha256").agg(F.max("_best").alias("_all_best"), F.sum("_size").alias("_all_size"))
     )
-    keep = -F.coalesce("_all_best._minus_id", "_best._minus_id")
+    keep = -F.coalesce("_all_best", "_best")["_minus_id"]
     return found.join(merged, "text_sha256", "left").select(
         F.col("_id").alias(id_column), keep.alias("keep_id"), F.coalesce("_all_size", "_size").alias("group_size"),
-        (F.col("_id") == keep).alias("kept"), "text_sha256",
+        F.col("_id").eqNullSafe(keep).alias("kept"), "text_sha256",
     )

@@ -70,9 +70,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, id_colu
     urls = pages.select(F.col(id_column), F.col(url_column).alias("_url")).select(id_column, host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"))
     # Equal places need one answer only, which also folds a host that holds most pages' URLs.
     places = urls.where(F.col("host") != "").select("host", "path").distinct()
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.reverse(F.slice(labels, -n, n)), "."))
     boundaries = _rule_boundaries(rules)
+    # No rule's host has more labels than this, so longer endings of a host fit none.
+    deepest = boundaries.agg(F.max(F.size(F.split("_host", r"\.")))).first()[0] or 1
+    ending = F.split(F.substring_index("host", ".", -deepest), r"\.")
+    suffixes = F.transform(F.sequence(F.lit(1), F.size(ending)), lambda n: F.array_join(F.reverse(F.slice(ending, -n, n)), "."))
     keys = (
         places.withColumn("_host", F.explode(suffixes))
         .join(boundaries.select("_host").distinct(), "_host", "left_semi")

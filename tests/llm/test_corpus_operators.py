@@ -66,6 +66,14 @@ def test_exact_copies(spark, odd_rows):
         assert sum(r["kept"] for r in found) == len(groups) and len(found) == len(odd_rows)
 
 
+def test_exact_copies_without_an_id(spark):
+    rows = documents(spark, ["a b", "ab", "c  d", "cd", "c d"], [4, None, None, 7, 8])
+    for most in (500, 1):
+        found = {(r["doc_id"], r["text_sha256"][:8]): (r["keep_id"], r["kept"]) for r in exact_copies.exact_copies(rows, rows_per_key=most).collect()}
+        digest = lambda t: hashlib.sha256(t.encode()).hexdigest()[:8]
+        assert found == {(4, digest("ab")): (4, True), (None, digest("ab")): (4, False), (None, digest("cd")): (None, True), (7, digest("cd")): (None, False), (8, digest("cd")): (None, False)}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     docs = documents(spark, texts(600))
     run = lambda: mixing.mix_sources(docs, mixing.cyclic_weights(3, 1, 2)).select("doc_id", "source", "_size", "_source_size", "_target", "_passes").collect()
@@ -122,7 +130,7 @@ def test_line_runs(spark, odd_rows):
         lines = [(k, x.strip(" ")) for k, x in enumerate((t or "").split("\n")) if x.strip(" ")]
         for n, part in ((n, lines[s : s + n]) for s in range(len(lines)) for n in (1, 2, 3) if s + n <= len(lines)):
             window = tuple(x for _, x in part)
-            covered |= {(i, k) for k, _ in part} if window in seen and (n == 3 or sum(map(len, window)) >= 100) else set()
+            covered |= {(i, k) for k, _ in part} if window in seen and (n in (3, len(lines)) or sum(map(len, window)) >= 100) else set()
             seen.add(window)
     docs = documents(spark, odd_rows)
     runs = line_runs.repeated_runs(docs)
@@ -135,7 +143,33 @@ def test_long_runs_of_few_lines(spark):
     a, b, c = "a long line " * 10, "half a long line " * 4, "the other half of it " * 3
     rows = [f"x\n{a}\ny", f"{b}\nz", f"{b}\n{c}\nu", f"v\n{a}", f"{b}\n\n{c}", "x\ny", b]
     found = line_runs.repeated_runs(documents(spark, rows), min_lines=5).collect()
-    assert sorted(map(tuple, found)) == [(3, 1, 1, 0, 1), (4, 0, 2, 2, 0)]
+    assert sorted(map(tuple, found)) == [(3, 1, 1, 0, 1), (4, 0, 2, 2, 0), (6, 0, 0, 1, 0)]
+
+
+def test_runs_are_maximal(spark):
+    found = line_runs.repeated_runs(documents(spark, ["\n".join(t) for t in ("abc", "abcdefgh", "abcdefgh", "xyzabcdef")])).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 2, 0, 0), (2, 0, 7, 1, 0), (3, 3, 8, 1, 0)]
+
+
+def test_longest_runs_equal_brute_force(spark):
+    r = random.Random(5)
+    rows = ["\n".join(r.choices("ab" if n % 2 else "abcdefg", k=r.randint(1, 25))) for n in range(40)]
+    rows += rows[:8] + ["\n".join("a" * 70)] * 2
+    places = [(i, k) for i, t in enumerate(rows) for k in range(len(t.split("\n")))]
+    lines = [t.split("\n") for t in rows]
+
+    def shared(a, b):
+        x, y = lines[a[0]][a[1] :], lines[b[0]][b[1] :]
+        return next((n for n, (p, q) in enumerate(zip(x, y)) if p != q), min(len(x), len(y)))
+
+    expected, reached = set(), None
+    for n, (i, k) in enumerate(places):
+        length, _, (doc, line) = max(((shared((i, k), p), -m, p) for m, p in enumerate(places[:n])), default=(0, 0, (0, 0)))
+        if length >= 3 and (reached is None or reached[0] != i or reached[1] < k + length) or length == len(lines[i]):
+            expected.add((i, k, k + length - 1, doc, line))
+        reached = (i, k + length)
+    found = line_runs.repeated_runs(documents(spark, rows)).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
 def test_passages_inside_other_texts(spark):
@@ -285,3 +319,11 @@ def test_url_rules(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("clash"))
     found = {r["page_id"]: tuple(r)[1:] for r in url_rules.judge_urls(pages, spark.createDataFrame(rules, "rule string, verdict string")).collect()}
     assert found == {i: expected(u) for i, u in enumerate(urls)}
+
+
+def test_hosts_of_many_labels_and_no_rules(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 20_000 + "org/x"), (2, None)], "page_id long, url string")
+    rules = spark.createDataFrame([("a.org/x", "block")], "rule string, verdict string")
+    verdicts = lambda p, r: {x["page_id"]: x["verdict"] for x in url_rules.judge_urls(p, r).collect()}
+    assert verdicts(pages, rules) == {1: "block", 2: "allow"}
+    assert verdicts(pages, rules.limit(0)) == {1: "allow", 2: "allow"} and verdicts(pages.limit(0), rules) == {}
