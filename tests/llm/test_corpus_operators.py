@@ -250,7 +250,22 @@ def test_contamination(spark):
                     named.add(item)
         expected.append((i, len(w), len(hit), len(named), hashlib.sha256(",".join(sorted(named)).encode()).hexdigest(), bool(hit) and 20 * len(hit) >= len(w)))
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    assert sorted(map(tuple, contamination.contamination(documents(spark, rows), benchmark).collect())) == expected
+    found = contamination.contamination(documents(spark, rows), benchmark).drop("near_items")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_changed_benchmark_texts_are_near_matches(spark):
+    item = [f"w{n}" for n in range(60)]
+    changed = [w if n % 10 != 4 else "other" for n, w in enumerate(item)]
+    rows = ["... " + " ".join(changed), "x " + " ".join(item), " ".join(texts(1)), None, " ".join(item[::-1])]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    matches = {(r["doc_id"], r["first_word"], r["kind"]) for r in contamination.benchmark_matches(docs, benchmark).collect()}
+    in_place = {s: sum(a == b for a, b in zip(item[s : s + 13], changed[s : s + 13])) for s in range(48)}
+    near = {s for d, s, kind in matches if (d, kind) == (0, "near")}
+    assert near and near <= {s for s, n in in_place.items() if n >= 0.8 * 13} and {d for d, _, _ in matches} == {0, 1}
+    assert {(s, kind) for d, s, kind in matches if d == 1} == {(s + 1, "exact") for s in range(48)}
+    found = {r["doc_id"]: (r["n_hit"], r["near_items"]) for r in contamination.contamination(docs, benchmark).collect()}
+    assert found == {0: (0, ["7"]), 1: (60, []), 2: (0, []), 3: (0, []), 4: (0, [])}
 
 
 def test_licences(spark):
