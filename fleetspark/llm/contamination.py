@@ -82,7 +82,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, near_from:
         .select("window", "n", F.inline(pairs)).checkpoint()
     )
     # The end mark and the empty strings before it are indexed too: they tell a text's length.
-    marks = documents.sparkSession.createDataFrame([("",), (END,)], "term string")
+    marks = documents.sparkSession.range(1).select(F.explode(F.array(F.lit(""), F.lit(END))).alias("term"))
     anchors = _small_side(chosen.select(F.col("first.term").alias("term")).union(chosen.select("second.term")).union(marks).distinct())
     postings = spoken.select("_id", "_hash", F.posexplode(F.concat("_words", F.array(F.lit(END)))).alias("position", "term"))
     index = postings.join(anchors, "term", "left_semi").distinct().checkpoint()
