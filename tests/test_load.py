@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.operators import sifting, upsert, validation
 from fleetspark.operators.conform import StoredRuleViolation
 from fleetspark.operators.upsert import RepeatedKeyError
 from fleetspark.plans import reports
@@ -58,6 +59,36 @@ def test_first_load_and_replay(spark, store):
     assert store.read(FLEET_STATE).select(F.max("updated_at")).first()[0] == NOW + timedelta(hours=1)
 
 
+def test_only_resent_events_are_compared(spark, store, monkeypatch):
+    compared = []
+    first_write = upsert.first_write_per_id
+    monkeypatch.setattr(upsert, "first_write_per_id", lambda rows: compared.append(rows.count()) or first_write(rows))
+    telemetry_batch_load(spark, _batch(spark, ROWS[:1]), store.root, NOW)
+    telemetry_batch_load(spark, _batch(spark), store.root, NOW + timedelta(hours=1))
+    assert compared == [0, 1]
+    assert _counts(store)[HISTORY] == 6
+
+
+@pytest.mark.parametrize("most", [0, 3])
+def test_many_resent_events(spark, store, monkeypatch, most):
+    """The hashes of the ids are too many to be sent to every task."""
+    telemetry_batch_load(spark, _batch(spark), store.root, NOW)
+    before = _snapshot(store)
+    monkeypatch.setattr(sifting, "SENT_HASHES", most)
+    telemetry_batch_load(spark, _batch(spark), store.root, NOW + timedelta(hours=1))
+    assert _snapshot(store) == before
+
+
+def test_sifted_validation_equals_plain(spark):
+    rows = _batch(spark).unionByName(_batch(spark, ROWS[:3], start=100))
+    rows = rows.unionByName(rows.withColumn("tracking_id", F.lit(None).cast("string"))).unionByName(rows.where("source_row < 2"))
+    flags = [sorted(map(repr, validation.with_rule_flags(rows, sifted=s).collect())) for s in (False, True)]
+    assert flags[0] == flags[1]
+    quarantine = validation.quarantine_batch(rows.where("tracking_id IS NULL OR source_row > 2"))
+    kept = [sorted(map(repr, validation.remove_quarantined(rows, quarantine, sifted=s).collect())) for s in (False, True)]
+    assert kept[0] == kept[1]
+
+
 def test_older_file_rewinds_state_and_replaces_day(spark, store):
     telemetry_batch_load(spark, _batch(spark), store.root, NOW)
     telemetry_batch_load(spark, _batch(spark, ROWS[:1], start=100), store.root, NOW + timedelta(hours=1))
