@@ -61,9 +61,21 @@ def first_write_per_id(enriched: DataFrame) -> DataFrame:
     return firsts.select("tracking_id", *[F.col(f"_f.{c}").alias(c) for c in payload])
 
 
+def _with_plain_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` with tracking ids as texts that are never null."""
+    return rows.withColumn("tracking_id", F.coalesce(F.concat(F.lit("="), "tracking_id"), F.lit("")))
+
+
 def new_history_rows(stored: DataFrame, enriched: DataFrame, now: datetime) -> DataFrame:
-    """First enriched row of each tracking id not stored yet, in stored types."""
-    return to_history_rows(not_stored(first_write_per_id(enriched), stored), now)
+    """First enriched row of each tracking id not stored yet, in stored types.
+
+    A null-safe join of ids that may be null would deal the rows out again after they were
+    grouped by id. With ids that are never null, it finds them in place.
+    """
+    firsts = first_write_per_id(_with_plain_ids(enriched))
+    existing = _with_plain_ids(stored.select("tracking_id")).join(firsts.select("tracking_id"), "tracking_id", "left_semi")
+    new = firsts.join(existing, "tracking_id", "left_anti")
+    return to_history_rows(new.withColumn("tracking_id", F.when(F.col("tracking_id") != "", F.substr("tracking_id", F.lit(2)))), now)
 
 
 def history_after_append(stored: DataFrame, enriched: DataFrame, now: datetime) -> DataFrame:

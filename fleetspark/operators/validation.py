@@ -172,9 +172,9 @@ def remove_quarantined(raw: DataFrame, quarantine: DataFrame, scope: Sequence[st
     return _null_safe_join(raw, ids, key, "left_anti")
 
 
-def accepted_events(raw: DataFrame, **rules) -> DataFrame:
+def accepted_events(raw: DataFrame, sifted: bool = False, **rules) -> DataFrame:
     """Every raw row whose tracking id was not quarantined, columns unchanged."""
-    return remove_quarantined(raw, quarantine_batch(raw, **rules))
+    return remove_quarantined(raw, quarantine_batch(raw, sifted=sifted, **rules), sifted=sifted)
 
 
 def split_batch(raw: DataFrame, scope: Sequence[str] = (), **rules) -> tuple[DataFrame, DataFrame]:

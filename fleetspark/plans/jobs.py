@@ -29,9 +29,9 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_table(spark, folder, T.HISTORY_STORE)
 
 
-def _enriched(spark: SparkSession, folder: str) -> DataFrame:
+def _enriched(spark: SparkSession, folder: str, sifted: bool = False) -> DataFrame:
     raw = _raw(spark, folder)
-    return movement.enrich_events(validation.accepted_events(raw), sizes=raw)
+    return movement.enrich_events(validation.accepted_events(raw, sifted=sifted), sizes=raw)
 
 
 # Validation of the raw batch.
@@ -170,7 +170,7 @@ def quarantine_after_append(spark: SparkSession, folder: str, now: datetime = DE
 
 
 def history_after_append(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return upsert.history_after_append(_history(spark, folder), _enriched(spark, folder), now)
+    return upsert.history_after_append(_history(spark, folder), _enriched(spark, folder, sifted=True), now)
 
 
 def fleet_state_after_upsert(spark: SparkSession, folder: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:

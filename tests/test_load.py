@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.operators import sifting, upsert, validation
+from fleetspark.operators import movement, sifting, upsert, validation
 from fleetspark.operators.conform import StoredRuleViolation
 from fleetspark.operators.upsert import RepeatedKeyError
 from fleetspark.plans import reports
@@ -89,6 +89,17 @@ def test_sifted_validation_equals_plain(spark):
     assert kept[0] == kept[1]
 
 
+def test_new_history_finds_null_ids_and_moves_rows_once(spark):
+    enriched = movement.enrich_events(_batch(spark, ROWS[:3])).withColumn(
+        "tracking_id", F.when(F.col("source_row") == 1, "").when(F.col("source_row") == 2, F.col("tracking_id"))
+    )
+    new = lambda stored: upsert.new_history_rows(spark.createDataFrame(stored, "tracking_id string"), enriched, NOW)
+    assert {r.tracking_id for r in new([]).collect()} == {None, "", _uuid(ROWS[2][0])}
+    assert {r.tracking_id for r in new([(None,)]).collect()} == {"", _uuid(ROWS[2][0])}
+    # A join by more than the id itself would deal out the grouped rows again.
+    assert "isnull(tracking_id" not in new([(None,)])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_older_file_rewinds_state_and_replaces_day(spark, store):
     telemetry_batch_load(spark, _batch(spark), store.root, NOW)
     telemetry_batch_load(spark, _batch(spark, ROWS[:1], start=100), store.root, NOW + timedelta(hours=1))
