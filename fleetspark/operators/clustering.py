@@ -17,13 +17,13 @@ Plan, chosen so that no step emits all pairs of a dense group:
    compared with the sites of the neighbouring cells. Every compared pair has a sparse
    side, so the work grows linearly with the data.
 4. Core cells are the nodes of a graph (all cores in a cell are linked). Two neighbouring
-   core cells are linked if some pair of their cores is within eps. Each cell's cores are
-   summarised per sub-cell (side ``eps/16``, eight per cell side) by a bounding box: sub-cell pairs whose
-   largest possible distance is within eps link their cells outright, pairs whose
-   smallest possible distance exceeds eps are dropped, and only the remaining boundary
-   sub-cell pairs are checked site by site, and only between cells not already linked.
-5. Connected components: min-label propagation with shortcutting; each round's labels are
-   cut from their lineage with ``checkpoint()``.
+   core cells are linked if some pair of their cores is within eps. One core of each cell is
+   compared first, which links most cells of a dense area.
+5. Only neighbouring cells that are still in different components are looked at closely. Their
+   cores are summarised per sub-cell (side ``eps/16``, eight per cell side) by a bounding box:
+   sub-cell pairs whose largest possible distance is within eps link their components outright,
+   pairs whose smallest possible distance exceeds eps are dropped, and only the remaining
+   sub-cell pairs are checked site by site.
 6. Non-core sites pick their nearest core among the pairs of step 3.
 """
 
@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.geo import EARTH_RADIUS_KM, haversine_km
+from fleetspark.operators.components import connected_components
 from fleetspark.session import ensure_checkpoint_dir
 
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
@@ -98,48 +99,10 @@ def _planar(lat: F.Column, lon: F.Column, ref_lat: F.Column):
     return lat * KM_PER_DEGREE, lon * KM_PER_DEGREE * F.cos(F.radians(ref_lat))
 
 
-def _connected_components(
-    edges: DataFrame, initial: DataFrame, start: DataFrame | None = None
-) -> DataFrame:
-    """Smallest label per component. ``initial``: (node, label) with a distinct label per
-    node; ``start``: labels to resume from (default ``initial``); ``edges``: (src, dst).
-
-    Each round takes the minimum over neighbours, then jumps to the label reached by the
-    node that initially owned the current label, which halves long chains. Every round's
-    labels are checkpointed, so plans stay one round deep however many rounds it takes.
-    """
-    spark = initial.sparkSession
-    ensure_checkpoint_dir(spark)
-    owner = initial.select(F.col("label").alias("_owned"), F.col("node").alias("_owner")).checkpoint()
-    both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both_ways = both_ways.distinct().checkpoint()
-    current = (initial if start is None else start).checkpoint()
-    while True:
-        via_edges = both_ways.join(current, both_ways["src"] == current["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        candidate = (
-            current.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        jumped = (
-            candidate.join(owner, candidate["label"] == owner["_owned"], "left")
-            .join(
-                candidate.select(F.col("node").alias("_o"), F.col("label").alias("_olabel")),
-                F.col("_owner") == F.col("_o"),
-                "left",
-            )
-            .select("node", F.least("label", F.coalesce("_olabel", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(current.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        current = jumped
-        if changed == 0:
-            return current
+def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the component of ``node``, which is the node itself where nothing is linked to it."""
+    found = components.select(F.col("node").alias(node), F.col("component").alias("_found"))
+    return rows.join(found, node, "left").withColumn(name, F.coalesce("_found", node)).drop("_found")
 
 
 def dbscan(points: DataFrame, eps_km: float = 0.3, min_points: int = 10) -> DataFrame:
@@ -186,21 +149,43 @@ def dbscan(points: DataFrame, eps_km: float = 0.3, min_points: int = 10) -> Data
 
     # Step 4: core cells and the links between them.
     node = F.concat_ws(":", F.col("ci").cast("string"), F.col("cj").cast("string"))
-    core_cells = cores.groupBy("ci", "cj").agg(F.min("first_row").alias("label")).withColumn("node", node)
-    sub = cores.withColumn("si", F.floor(F.col("latitude") / (grid.height / SUBCELLS))).withColumn(
-        "sj", F.floor(F.col("east") * grid.cells_in(F.col("ci")) * SUBCELLS / 360.0)
+    cells = cores.groupBy("ci", "cj").agg(
+        F.min("first_row").alias("label"), F.min(F.struct("latitude", "longitude")).alias("any"),
+        F.min("latitude").alias("lat0"), F.max("latitude").alias("lat1"),
+        F.min("east").alias("lon0"), F.max("east").alias("lon1"),
+    ).withColumn("node", node).checkpoint()
+    near_cells = (
+        grid.with_neighbours(cells.select("node", "any", "lat0", "lat1", "lon0", "lon1"), eps_km, "lat0", "lat1", "lon0", "lon1")
+        .join(cells.select(F.col("ci").alias("ni"), F.col("cj").alias("nj"), F.col("node").alias("other"), F.col("any").alias("_any")), ["ni", "nj"])
+        .where(F.col("node") != F.col("other"))
+        .select(
+            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
+            (haversine_km(F.col("any.latitude"), F.col("any.longitude"), F.col("_any.latitude"), F.col("_any.longitude")) <= eps_km).alias("linked"),
+        )
+        .groupBy("a", "b").agg(F.max("linked").alias("linked")).checkpoint()
+    )
+    components = connected_components(near_cells.where("linked").select("a", "b"))
+
+    # Neighbouring cells still apart: compare their sub-cells, then the sites of those in doubt.
+    apart = _with_component(_with_component(near_cells.where(~F.col("linked")), components, "a", "part_a"), components, "b", "part_b")
+    apart = apart.where(F.col("part_a") != F.col("part_b")).select("a", "b", "part_a", "part_b").checkpoint()
+    sub = (
+        cores.withColumn("node", node)
+        .join(apart.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+        .withColumn("si", F.floor(F.col("latitude") / (grid.height / SUBCELLS)))
+        .withColumn("sj", F.floor(F.col("east") * grid.cells_in(F.col("ci")) * SUBCELLS / 360.0))
+        .select("node", "si", "sj", "latitude", "longitude", "east").checkpoint()
     )
-    boxes = sub.groupBy("ci", "cj", "si", "sj").agg(
+    boxes = sub.groupBy("node", "si", "sj").agg(
         F.min("latitude").alias("lat0"), F.max("latitude").alias("lat1"),
         F.min("east").alias("lon0"), F.max("east").alias("lon1"),
     )
-    a = grid.with_neighbours(boxes, eps_km, "lat0", "lat1", "lon0", "lon1")
-    b = boxes.select(
-        F.col("ci").alias("ni"), F.col("cj").alias("nj"), F.col("si").alias("bsi"), F.col("sj").alias("bsj"),
+    other_boxes = boxes.select(
+        F.col("node").alias("b"), F.col("si").alias("bsi"), F.col("sj").alias("bsj"),
         F.col("lat0").alias("blat0"), F.col("lat1").alias("blat1"),
         F.col("lon0").alias("blon0"), F.col("lon1").alias("blon1"),
     )
-    pairs = a.join(b, ["ni", "nj"]).where((F.col("ci") != F.col("ni")) | (F.col("cj") != F.col("nj")))
+    pairs = apart.join(boxes.withColumnRenamed("node", "a"), "a").join(other_boxes, "b")
     # Boxes on both sides of 180 degrees are laid next to each other.
     turn = 360.0 * F.round((F.col("lon0") - F.col("blon0")) / 360.0)
     pairs = pairs.withColumn("_turn", turn).withColumn("blon0", F.col("blon0") + F.col("_turn")).withColumn("blon1", F.col("blon1") + F.col("_turn"))
@@ -215,48 +200,24 @@ def dbscan(points: DataFrame, eps_km: float = 0.3, min_points: int = 10) -> Data
     span_y = F.greatest(by1 - y0, y1 - by0)
     span_x = F.greatest(bx1 - x0, x1 - bx0)
     bounded = pairs.select(
-        "ci", "cj", "ni", "nj", "si", "sj", "bsi", "bsj",
+        "a", "b", "part_a", "part_b", "si", "sj", "bsi", "bsj",
         F.when(flat, F.sqrt(gap_y * gap_y + gap_x * gap_x)).otherwise(0.0).alias("lo"),
         F.when(flat, F.sqrt(span_y * span_y + span_x * span_x)).otherwise(float("inf")).alias("hi"),
-    ).where(F.col("lo") <= eps_km + BOUND_MARGIN_KM)
-    cell_a = F.concat_ws(":", F.col("ci").cast("string"), F.col("cj").cast("string"))
-    cell_b = F.concat_ws(":", F.col("ni").cast("string"), F.col("nj").cast("string"))
-    sure = bounded.where(F.col("hi") <= eps_km - BOUND_MARGIN_KM).select(
-        cell_a.alias("src"), cell_b.alias("dst")
-    ).distinct()
-    initial = core_cells.select("node", "label")
-    components = _connected_components(sure, initial)
-
-    # Boundary sub-cell pairs between cells not yet linked: check their sites.
-    comp_a = components.select(F.col("node").alias("_na"), F.col("label").alias("_la"))
-    comp_b = components.select(F.col("node").alias("_nb"), F.col("label").alias("_lb"))
-    undecided = (
-        bounded.where(F.col("hi") > eps_km - BOUND_MARGIN_KM)
-        .withColumn("_na", cell_a)
-        .withColumn("_nb", cell_b)
-        .join(comp_a, "_na")
-        .join(comp_b, "_nb")
-        .where(F.col("_la") != F.col("_lb"))
-        .select("ci", "cj", "si", "sj", "ni", "nj", "bsi", "bsj", "_na", "_nb")
-    )
-    sa = sub.select(
-        "ci", "cj", "si", "sj", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon")
-    )
+    ).where(F.col("lo") <= eps_km + BOUND_MARGIN_KM).checkpoint()
+    sure = F.col("hi") <= eps_km - BOUND_MARGIN_KM
+    sa = sub.select(F.col("node").alias("a"), "si", "sj", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
     sb = sub.select(
-        F.col("ci").alias("ni"), F.col("cj").alias("nj"), F.col("si").alias("bsi"), F.col("sj").alias("bsj"),
+        F.col("node").alias("b"), F.col("si").alias("bsi"), F.col("sj").alias("bsj"),
         F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
     )
-    checked = (
-        undecided.join(sa, ["ci", "cj", "si", "sj"])
-        .join(sb, ["ni", "nj", "bsi", "bsj"])
-        .where(dist <= eps_km)
-        .select(F.col("_na").alias("src"), F.col("_nb").alias("dst"))
-        .distinct()
+    checked = bounded.where(~sure).join(sa, ["a", "si", "sj"]).join(sb, ["b", "bsi", "bsj"]).where(dist <= eps_km)
+    joined = connected_components(
+        bounded.where(sure).select("part_a", "part_b").unionByName(checked.select("part_a", "part_b")).toDF("a", "b")
     )
-    edges = sure.unionByName(checked).distinct().checkpoint()
-    components = _connected_components(edges, initial, start=components)
+    parts = _with_component(_with_component(cells.select("node", "label"), components, "node", "part"), joined, "part", "whole").checkpoint()
+    smallest = parts.groupBy("whole").agg(F.min("label").alias("cluster_id"))
 
-    cluster_of_cell = components.select(F.col("node").alias("_cell"), F.col("label").alias("cluster_id"))
+    cluster_of_cell = parts.join(smallest, "whole").select(F.col("node").alias("_cell"), "cluster_id")
     core_sites = cores.withColumn("_cell", node).join(cluster_of_cell, "_cell").select(
         "latitude", "longitude", "cluster_id", F.lit(True).alias("is_core")
     )

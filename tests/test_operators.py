@@ -168,3 +168,16 @@ def test_quantiles_do_not_depend_on_exchange_reuse(spark):
             spark.conf.set(k, v)
     ordered = sorted(values)
     assert (got.q1, got.q2) == (ordered[round(4999 * 0.25)], ordered[2500])
+
+
+def test_long_chain_of_cells_joins_in_few_rounds(spark):
+    """Made-up positions: 600 spots in a row, each next to the following one, numbered at random."""
+    order = random.Random(5).sample(range(600), 600)
+    spots = spark.createDataFrame([(n, -12.0 + 0.002 * at) for at, n in enumerate(order)], "spot int, latitude double")
+    points = spots.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9)))).selectExpr("spot * 10 + copy AS source_row", "latitude", "-77D AS longitude")
+    spark.sparkContext.setJobGroup("chain", "one chain")
+    clustered = dbscan(points)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [tuple(r) for r in clustered.groupBy("cluster_id", "is_core").count().collect()] == [(0, True, 6000)]
+    assert jobs < 300
