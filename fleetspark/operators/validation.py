@@ -95,10 +95,16 @@ def with_rule_flags(
         suspects, others = sifting.sift(flagged, duplicate_key, hashes)
         suspects = _with_first_copy(suspects, duplicate_key)
         flagged = suspects.unionByName(others.withColumn("_first_row", F.lit(None).cast(suspects.schema["_first_row"].dataType)))
+    return judge_rows(flagged, raw.columns, max_speed_kmh)
+
+
+def judge_rows(flagged: DataFrame, columns: Sequence[str], max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """``columns`` and ``_r1`` .. ``_r5`` of rows that have ``_r1`` and, in ``_first_row``, the
+    first copy of their event key (null if there is no other copy)."""
     bad_coords = invalid_coordinates()
     passes_1 = ~F.col("_r1")
     return flagged.select(
-        *raw.columns,
+        *columns,
         F.col("_r1"),
         (passes_1 & bad_coords).alias("_r2"),
         (passes_1 & ~bad_coords & F.coalesce(F.col("speed") > max_speed_kmh, F.lit(False))).alias(

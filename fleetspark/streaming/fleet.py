@@ -1,11 +1,11 @@
 """Continuous fleet state: each vehicle's latest accepted event and its alarms.
 
-The sink keeps the events of every micro-batch (only the columns the state needs) and the
-running quarantine (see :mod:`fleetspark.streaming.quarantine`). After each micro-batch it
-recomputes the state of the affected vehicles only: those with events in the batch, and
-those whose current state event was just quarantined (a duplicate can arrive hours after
-the original became the state). A late event older than the state does not replace it,
-because the latest event is chosen by (event_time, source_row), not by arrival.
+The sink keeps the latest accepted event of every vehicle, the events of every micro-batch
+(only the columns the state needs) and the running quarantine (see
+:mod:`fleetspark.streaming.quarantine`). A micro-batch is compared with the latest events. Earlier
+events are read again only for vehicles whose latest event was just quarantined (a duplicate
+can arrive hours after the original became the state). A late event older than the state does
+not replace it, because the latest event is chosen by (event_time, source_row), not by arrival.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators.movement import fleet_state_batch
-from fleetspark.streaming.epochs import read_epochs, write_epoch
+from fleetspark.operators.movement import fleet_state_batch, latest_per_vehicle
+from fleetspark.operators.validation import remove_quarantined
+from fleetspark.streaming.epochs import EPOCH, read_epochs, write_epoch
 from fleetspark.streaming.quarantine import QuarantineState
 
 STATE_COLUMNS = (
@@ -31,45 +32,35 @@ class FleetStateStream:
         self.root = root.rstrip("/")
         self.quarantine = QuarantineState(spark, f"{self.root}/quarantine")
         self.events = f"{self.root}/events"
-        self.states = f"{self.root}/state"
+        self.latest = f"{self.root}/latest"
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        candidates = self.quarantine.process(batch, epoch)
-        write_epoch(batch.select(*STATE_COLUMNS), self.events, epoch)
-        events = read_epochs(self.spark, self.events).where(F.col("epoch") <= epoch)
-        ids = (
-            read_epochs(self.spark, self.quarantine.candidates)
-            .where(F.col("epoch") <= epoch)
-            .select(F.col("tracking_id").alias("_qid"))
-            .distinct()
-        )
-        previous = read_epochs(self.spark, self.states, before=epoch)
-        if previous is not None:
-            last = previous.agg(F.max("epoch")).first()[0]
-            previous = previous.where(F.col("epoch") == last).drop("epoch")
-        newly_rejected = candidates.select(F.col("tracking_id").alias("_nid")).distinct()
-        affected = batch.select("vehicle_id").distinct()
-        if previous is not None:
-            hit = previous.join(
-                newly_rejected, previous["tracking_id"].eqNullSafe(newly_rejected["_nid"]), "left_semi"
-            ).select("vehicle_id")
-            affected = affected.unionByName(hit).distinct()
-        accepted = events.join(affected, "vehicle_id", "left_semi").join(
-            ids, events["tracking_id"].eqNullSafe(ids["_qid"]), "left_anti"
-        )
-        recomputed = fleet_state_batch(accepted.drop("epoch"))
+        rejected = self.quarantine.process(batch, epoch)
+        events = batch.select(*STATE_COLUMNS)
+        write_epoch(events, self.events, epoch)
+        ids = self.quarantine.written().where(F.col(EPOCH) <= epoch).select("tracking_id")
+        previous = self._latest(before=epoch)
         if previous is None:
-            state = recomputed
+            latest = remove_quarantined(events, ids, sifted=True)
         else:
-            kept = previous.join(affected, "vehicle_id", "left_anti")
-            state = kept.unionByName(recomputed)
-        write_epoch(state, self.states, epoch)
+            # Few rows, one per vehicle; null ids equal each other.
+            stands = remove_quarantined(previous, rejected)
+            lost = previous.select("vehicle_id").join(stands, "vehicle_id", "left_anti")
+            earlier = read_epochs(self.spark, self.events, before=epoch).select(*STATE_COLUMNS).join(lost, "vehicle_id", "left_semi")
+            latest = remove_quarantined(events, ids, sifted=True).unionByName(remove_quarantined(earlier, ids)).unionByName(stands)
+        write_epoch(latest_per_vehicle(latest), self.latest, epoch)
         batch.unpersist()
 
+    def _latest(self, before: int | None = None) -> DataFrame | None:
+        """The latest accepted event of each vehicle after the last micro-batch (before ``before``)."""
+        kept = read_epochs(self.spark, self.latest, before)
+        if kept is None:
+            return None
+        return kept.where(F.col(EPOCH) == kept.agg(F.max(EPOCH)).first()[0]).select(*STATE_COLUMNS)
+
     def current(self) -> DataFrame:
-        states = read_epochs(self.spark, self.states)
-        if states is None:
+        latest = self._latest()
+        if latest is None:
             raise ValueError("no micro-batch has been processed yet")
-        last = states.agg(F.max("epoch")).first()[0]
-        return states.where(F.col("epoch") == last).drop("epoch")
+        return fleet_state_batch(latest)

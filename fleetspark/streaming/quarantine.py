@@ -2,37 +2,39 @@
 
 Rules 1, 2, 3 and 5 look at one row at a time. Rule 4 (a later copy of an event key) needs
 every earlier rule-1-passing row, however long ago it arrived, so the sink keeps per
-micro-batch the first row of each event key it saw (``first_rows``). A new micro-batch
-joins its keys against all earlier first rows:
+micro-batch the first row of each event key it saw (``first_rows``), with a hash of the key.
+A new micro-batch compares these hashes with its own. Only rows with a hash that occurs again,
+new and stored ones, are then judged together by their keys:
 
-* its rows later than the key's first row are duplicates;
-* if it brings a copy earlier than a stored first row (out-of-order delivery), that stored
+* rows later than the key's first row are duplicates;
+* if a copy earlier than a stored first row arrives (out-of-order delivery), that stored
   row becomes a duplicate too, and its stored payload supplies the quarantine candidate.
 
-Each micro-batch writes its quarantine candidates (the lowest rule, then smallest row, per
-tracking id within the batch). The quarantine at any time is the minimum over all
-candidates per tracking id, which equals the batch quarantine of all rows seen so far.
+Each micro-batch writes its quarantine candidates. The quarantine at any time is the minimum
+(the lowest rule, then smallest row) over all candidates per tracking id, which equals the batch
+quarantine of all rows seen so far.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetspark.functions.labels import REASONS
+from fleetspark.operators import sifting
 from fleetspark.operators.validation import (
     DUPLICATE_KEY,
-    MAX_SPEED_KMH,
     REQUIRED_FIELDS,
     _missing,
     _reason_of,
-    invalid_coordinates,
+    _with_first_copy,
+    judge_rows,
     quarantine_from_flags,
 )
-from fleetspark.schemas import BATCH_COLUMNS
-from fleetspark.streaming.epochs import read_epochs, write_epoch
-
-_PAYLOAD = list(BATCH_COLUMNS)
+from fleetspark.schemas import BATCH_COLUMNS, BATCH_SCHEMA
+from fleetspark.sources.store import exists
+from fleetspark.streaming.epochs import EPOCH, read_epochs, write_epoch
 
 
 class QuarantineState:
@@ -45,68 +47,48 @@ class QuarantineState:
         self.candidates = f"{self.root}/candidates"
 
     def process(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """Validate one micro-batch; returns its quarantine candidates (also written)."""
-        batch = batch.select(*BATCH_COLUMNS)
-        flagged = batch.withColumn("_r1", _missing(REQUIRED_FIELDS))
-        passing = flagged.where(~F.col("_r1"))
-        row = F.struct(*[F.col(c) for c in _PAYLOAD])
-        batch_firsts = passing.groupBy(*DUPLICATE_KEY).agg(
-            F.min("source_row").alias("first_row"), F.min_by(row, F.col("source_row")).alias("row")
-        )
-        prior = read_epochs(self.spark, self.first_rows, before=epoch)
-        if prior is None:
-            prior_firsts = batch_firsts.limit(0).select(
-                *[F.col(c).alias(f"_k_{c}") for c in DUPLICATE_KEY],
-                F.col("first_row").alias("_prior_first"),
-                F.col("row").alias("_prior_row"),
-            )
+        """Validate one micro-batch; returns its quarantine candidates as they were written."""
+        flagged = batch.select(*BATCH_COLUMNS, _missing(REQUIRED_FIELDS).alias("_r1"))
+        hashes = sifting.hashes_of(flagged.where(~F.col("_r1")), DUPLICATE_KEY)
+        again = sifting.repeated_hashes(flagged.where(~F.col("_r1")), DUPLICATE_KEY)
+        stored = read_epochs(self.spark, self.first_rows, before=epoch)
+        if stored is not None:
+            again = again.unionByName(stored.select(sifting.HASH).join(hashes, sifting.HASH, "left_semi"))
+        again = sifting.few(again)
+        if again is None:
+            suspects, others = flagged, flagged.where(F.lit(False))
         else:
-            prior_firsts = prior.groupBy(*DUPLICATE_KEY).agg(
-                F.min("first_row").alias("_prior_first"),
-                F.min_by("row", F.col("first_row")).alias("_prior_row"),
-            ).select(*[F.col(c).alias(f"_k_{c}") for c in DUPLICATE_KEY], "_prior_first", "_prior_row")
-        # Only keys present in this batch matter; the semi-join keeps the state read narrow.
-        relevant = prior_firsts.join(
-            batch_firsts.select(*[F.col(c).alias(f"_b_{c}") for c in DUPLICATE_KEY]),
-            on=_null_safe(prior_firsts, "_k_", "_b_"),
-            how="left_semi",
-        )
-        key_first = batch_firsts.join(
-            relevant, on=_null_safe_pair(batch_firsts, relevant), how="left"
-        ).select(
-            *[F.col(c).alias(f"_k_{c}") for c in DUPLICATE_KEY],
-            F.least(F.col("first_row"), F.coalesce(F.col("_prior_first"), F.col("first_row"))).alias("_first"),
-        )
-        with_first = flagged.join(key_first, on=_null_safe_pair(flagged, key_first), how="left")
-        bad = invalid_coordinates()
-        ok1 = ~F.col("_r1")
-        rules = with_first.select(
-            *BATCH_COLUMNS,
-            F.col("_r1"),
-            (ok1 & bad).alias("_r2"),
-            (ok1 & ~bad & F.coalesce(F.col("speed") > MAX_SPEED_KMH, F.lit(False))).alias("_r3"),
-            (ok1 & F.coalesce(F.col("source_row") > F.col("_first"), F.lit(False))).alias("_r4"),
-            (ok1 & F.coalesce(F.col("event_time") > F.col("received_at"), F.lit(False))).alias("_r5"),
-        )
-        candidates = quarantine_from_flags(rules, BATCH_COLUMNS)
-        # Stored first rows overtaken by an earlier copy in this batch become duplicates.
-        overtaken = relevant.join(
-            batch_firsts, on=_null_safe_pair(batch_firsts, relevant), how="inner"
-        ).where(F.col("first_row") < F.col("_prior_first")).select(
-            *[F.col(f"_prior_row.{c}").alias(c) for c in BATCH_COLUMNS],
-            F.lit(4).alias("_rule"),
-        )
-        all_candidates = candidates.withColumn(
-            "_rule", F.array_position(F.array(*[F.lit(r) for r in REASONS]), F.col("error_reason")).cast("int")
-        ).drop("error_reason").unionByName(overtaken)
-        write_epoch(all_candidates, self.candidates, epoch)
-        write_epoch(batch_firsts, self.first_rows, epoch)
-        return all_candidates
+            suspects, others = sifting.sift(flagged, DUPLICATE_KEY, again)
+            hashes = F.broadcast(again)
+        compared = suspects
+        if stored is not None:
+            copies = stored.join(hashes, sifting.HASH, "left_semi")
+            compared = suspects.unionByName(copies.select(*BATCH_COLUMNS, F.lit(False).alias("_r1")))
+        single = others.withColumn("_first_row", F.lit(None).cast("bigint"))
+        rules = judge_rows(_with_first_copy(compared, DUPLICATE_KEY).unionByName(single), BATCH_COLUMNS)
+        rule = F.array_position(F.array(*[F.lit(r) for r in REASONS]), F.col("error_reason")).cast("int")
+        candidates = quarantine_from_flags(rules, BATCH_COLUMNS).withColumn("_rule", rule).drop("error_reason")
+        write_epoch(candidates, self.candidates, epoch)
+
+        row = F.struct(*[F.col(c) for c in BATCH_COLUMNS])
+        firsts = suspects.where(~F.col("_r1")).groupBy(*DUPLICATE_KEY).agg(F.min_by(row, "source_row").alias("_row")).select("_row.*")
+        firsts = firsts.unionByName(others.where(~F.col("_r1")).select(*BATCH_COLUMNS))
+        write_epoch(firsts.withColumn(sifting.HASH, F.xxhash64(*DUPLICATE_KEY)), self.first_rows, epoch)
+        return self.written().where(F.col(EPOCH) == epoch).drop(EPOCH)
+
+    def written(self) -> DataFrame:
+        """The candidates of every micro-batch so far, possibly none, with their ``epoch``."""
+        candidates = read_epochs(self.spark, self.candidates)
+        if candidates is None:
+            fields = [f for f in BATCH_SCHEMA if f.name in BATCH_COLUMNS]
+            nothing = self.spark.createDataFrame([], StructType(fields))
+            candidates = nothing.select("*", F.lit(0).alias("_rule"), F.lit(0).cast("bigint").alias(EPOCH))
+        return candidates
 
     def quarantine(self) -> DataFrame:
         """One row per quarantined tracking id over everything processed so far."""
-        candidates = read_epochs(self.spark, self.candidates)
-        if candidates is None:
+        candidates = self.written()
+        if not exists(self.spark, self.first_rows):
             raise ValueError("no micro-batch has been processed yet")
         payload = [c for c in BATCH_COLUMNS if c not in ("tracking_id", "source_row")]
         chosen = candidates.groupBy("tracking_id").agg(
@@ -116,23 +98,3 @@ class QuarantineState:
             *[F.col("tracking_id") if c == "tracking_id" else F.col(f"_q.{c}").alias(c) for c in BATCH_COLUMNS],
             _reason_of(F.col("_q._rule")).alias("error_reason"),
         )
-
-    def quarantined_ids(self) -> DataFrame:
-        candidates = read_epochs(self.spark, self.candidates)
-        return candidates.select("tracking_id").distinct()
-
-
-def _null_safe(df: DataFrame, left_prefix: str, right_prefix: str):
-    cond = None
-    for c in DUPLICATE_KEY:
-        part = F.col(f"{left_prefix}{c}").eqNullSafe(F.col(f"{right_prefix}{c}"))
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def _null_safe_pair(left: DataFrame, right: DataFrame):
-    cond = None
-    for c in DUPLICATE_KEY:
-        part = left[c].eqNullSafe(right[f"_k_{c}"])
-        cond = part if cond is None else cond & part
-    return cond

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import movement, profile, validation
 from fleetspark.plans.load import telemetry_batch_load
-from fleetspark.schemas import DAILY_METRICS
+from fleetspark.schemas import BATCH_COLUMNS, DAILY_METRICS
 from fleetspark.sources.store import TelemetryStore
 from fleetspark.streaming import runners
 from fleetspark.streaming.fleet import FleetStateStream
@@ -87,6 +87,38 @@ def test_fleet_state_drops_an_event_quarantined_later(spark, tmp_path):
     _same(job.current(), expected)
 
 
+def test_fleet_state_falls_back_to_an_event_of_an_earlier_micro_batch(spark, tmp_path):
+    # Made up: t3 is the vehicle's latest event until a copy of it arrives two micro-batches later.
+    one = _batch(spark).where("source_row = 0").drop("source_row", "tracking_id", "event_time")
+    times = [(0, "t1", 1), (1, "t2", 2), (2, "t3", 3), (3, "t0", 0), (4, "t3", 3)]
+    rows = spark.createDataFrame(times, "source_row bigint, tracking_id string, hour int").crossJoin(one)
+    at = F.expr("timestamp_ntz'2025-09-01 00:00:00' + make_interval(0, 0, 0, 0, hour)")
+    raw = rows.withColumn("event_time", at).withColumn("received_at", at).select(*BATCH_COLUMNS)
+    source = str(tmp_path / "in")
+    _land_in_slices(raw, source, [(0, 2), (2, 3), (3, 4), (4, 5)])
+    job = FleetStateStream(spark, str(tmp_path / "fleet"))
+    run_to_end(runners.start_raw_event_job(spark, source, job, str(tmp_path / "ckpt")))
+    assert [r.tracking_id for r in job.current().collect()] == ["t2"]
+    _same(job.current(), movement.fleet_state_batch(validation.accepted_events(raw)))
+
+
+def test_only_events_that_occur_again_are_compared(spark, tmp_path, monkeypatch):
+    raw = _batch(spark)
+    compared = []
+
+    def first_copies(rows, key):
+        compared.append(sorted(r.source_row for r in rows.select("source_row").collect()))
+        return validation._with_first_copy(rows, key)
+
+    monkeypatch.setattr("fleetspark.streaming.quarantine._with_first_copy", first_copies)
+    state = QuarantineState(spark, str(tmp_path / "state"))
+    # Rows 7 and 8 are copies of one event.
+    for epoch, rows in enumerate((raw.where("source_row < 8"), raw.where("source_row >= 8"))):
+        state.process(rows, epoch)
+    assert compared == [[], [7, 8]]
+    _same(state.quarantine(), validation.quarantine_batch(raw))
+
+
 def test_late_zone_counts_match_batch(spark, tmp_path):
     raw = _batch(spark)
     source = str(tmp_path / "in")
