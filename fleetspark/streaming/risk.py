@@ -96,10 +96,10 @@ class RiskStateStream:
     def current(self) -> DataFrame:
         """The fleet state with the ``risk_score`` of each vehicle's current event."""
         state = self.fleet.current()
-        scores = read_epochs(self.spark, self.scores).groupBy(*[F.col(c).alias(f"_{c}") for c in self.EVENT]).agg(
-            F.max_by("risk_score", "source_row").alias("risk_score")
-        )
+        event = state.select(*[F.col(c).alias(f"_{c}") for c in self.EVENT])
         same = (F.col("vehicle_id") == F.col("_vehicle_id")) & (F.col("event_time") == F.col("_event_time"))
-        return state.join(scores, same & F.col("tracking_id").eqNullSafe(F.col("_tracking_id")), "left").drop(
-            *[f"_{c}" for c in self.EVENT]
-        )
+        same = same & F.col("tracking_id").eqNullSafe(F.col("_tracking_id"))
+        # One event per vehicle, so that few of all scores are left to be grouped.
+        scores = read_epochs(self.spark, self.scores).join(event, same, "left_semi")
+        scores = scores.groupBy(*[F.col(c).alias(f"_{c}") for c in self.EVENT]).agg(F.max_by("risk_score", "source_row").alias("risk_score"))
+        return state.join(scores, same, "left").drop(*[f"_{c}" for c in self.EVENT])
