@@ -286,6 +286,13 @@ def test_short_and_unknown_licences(spark):
     assert {n: found.get(n) for n in notices} == notices
 
 
+def test_licence_model_learns_from_every_ordinary_paragraph(spark):
+    # Made-up texts: more documents than a small sample would hold, some with a licence.
+    rows = [f"the work of x{n}\n\nfor any person y{n}" + ("\nMIT License" if n % 3 == 0 else "") for n in range(5000)]
+    examples = licences.ordinary_examples(documents(spark, rows)).collect()
+    assert sum(r["n"] for r in examples) == 10_000 and len(examples) == len({r["features"] for r in examples}) == 2
+
+
 def test_toxicity_on_held_out_texts():
     # Made-up insults in otherwise neutral texts.
     rows = [t + (f" You {('zorp', 'glunk')[n % 2]} quiblet. " if n % 4 == 0 else "") for n, t in enumerate(texts(400))]
