@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime, timedelta
 
 import pytest
@@ -59,6 +60,18 @@ def test_first_load_and_replay(spark, store):
     assert store.read(FLEET_STATE).select(F.max("updated_at")).first()[0] == NOW + timedelta(hours=1)
 
 
+def test_tables_are_written_at_the_same_time(spark, store, monkeypatch):
+    write, all_four = TelemetryStore.write_table, threading.Barrier(4)
+
+    def meet(self, table, rows, mode):
+        all_four.wait(60)
+        write(self, table, rows, mode)
+
+    monkeypatch.setattr(TelemetryStore, "write_table", meet)
+    telemetry_batch_load(spark, _batch(spark), store.root, NOW)
+    assert all(_counts(store).values())
+
+
 def test_only_resent_events_are_compared(spark, store, monkeypatch):
     compared = []
     first_write = upsert.first_write_per_id
